@@ -8,16 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns anchor with \A and \z: Java's $ would also match before a final line
+# terminator such as a carriage return, which belongs to the line here.
+#
 # White space as Java's regex class \s knows it: space, tab, line feed, vertical tab,
 # form feed and carriage return. A line made only of these counts as blank.
-BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*$"
+BLANK_PATTERN = r"\A[ \t\n\x0B\f\r]*\z"
 
 # An optional minus sign and ASCII decimal digits: the integer text the stored
 # layouts allow. Range is checked separately by a 64-bit cast.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 # A finite number in decimal or scientific notation, such as 12.0, 7, .5 or 2.5E9.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:
@@ -31,7 +34,7 @@ def is_blank(line: str | Column) -> Column:
 
 def strip_trailing_commas(line: str | Column) -> Column:
     """Remove trailing commas, so that a split drops trailing empty fields as Java does."""
-    return F.regexp_replace(col(line), ",+$", "")
+    return F.regexp_replace(col(line), r",+\z", "")
 
 
 def comma_fields(line: str | Column) -> Column:

@@ -49,3 +49,25 @@ def popular_items(audience: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     top = audience.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("bigint").alias("rank"), "item_id", "users", "total_pref")
+
+
+def sorted_positions(df: DataFrame, key: str, position: str = "pos") -> DataFrame:
+    """Number every row 1, 2, ... by ascending ``key`` across the whole table.
+
+    The table is range-sorted over many tasks; each row's number is its place in its
+    sorted partition plus the rows of all earlier partitions. The sorted rows are
+    checkpointed first, so the numbers stay fixed even if an executor is lost and a
+    part is recomputed. Only one row per partition reaches the small offset table.
+    """
+    from itemsift.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(F.col(key).asc()).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+    placed = placed.checkpoint(eager=True)
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_part")
+    value = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
+    return numbered.select(value.alias(position), *[F.col(c) for c in df.columns])

@@ -7,48 +7,59 @@ remaining line dropped, comma fields with trailing empty fields removed, byte-ex
 action weights, ``P``, ``C`` by distinct users, and ``R = P . C``.
 """
 
-# The standard action weights, as a DuckDB table.
-WEIGHTS_VALUES = "(VALUES ('click', 1), ('collect', 2), ('cart', 3), ('alipay', 4)) w(action, weight)"
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from itemsift.functions.weights import DEFAULT_WEIGHTS
+
+
+def weights_values(weights: Mapping[str, int] | None = None) -> str:
+    """The action weights as a DuckDB table ``w(action, weight)``."""
+    weights = DEFAULT_WEIGHTS if weights is None else weights
+    rows = ", ".join(f"('{a}', {int(w)})" for a, w in weights.items())
+    return f"(VALUES {rows}) w(action, weight)"
+
 
 # Log lines without blank lines and without each file's first remaining line.
 LOG_BODY = r"""
 nonblank AS (
   SELECT file_name, line_no, line FROM action_lines
-  WHERE NOT regexp_matches(line, '^[ \t\n\x0B\f\r]*$')
+  WHERE NOT regexp_matches(line, '\A[ \t\n\x0B\f\r]*\z')
 ),
 body AS (
   SELECT file_name, line_no, line FROM nonblank
   QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) > 1
 )"""
 
-# Parsed body lines: fields after trailing empty fields are removed.
-PARSED = r"""
+
+def split_fields(line: str) -> str:
+    """The comma fields of ``line`` once trailing empty fields are removed."""
+    return rf"string_split(regexp_replace({line}, ',+\z', ''), ',')"
+
+
+# Parsed body lines, every copy: fields after trailing empty fields are removed.
+PARSED = """
 parsed AS (
   SELECT file_name, line_no, line, f[1] AS item_id, f[2] AS user_id, f[3] AS action, len(f) AS n_fields
-  FROM (SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM body)
+  FROM (SELECT *, """ + split_fields("line") + """ AS f FROM body)
 )"""
 
-# Distinct weighted lines and P, from PARSED.
-PREFS_DEDUPED = """
-weighted AS (
-  SELECT DISTINCT line, item_id, user_id, weight
-  FROM parsed JOIN """ + WEIGHTS_VALUES + """ USING (action)
-  WHERE n_fields >= 3
-),
-p AS (
-  SELECT user_id, item_id, CAST(sum(weight) AS BIGINT) AS pref FROM weighted GROUP BY 1, 2
-)"""
 
-PREFS_ALL_COPIES = """
+def log_prefs(weights: Mapping[str, int] | None = None, dedupe: bool = True) -> str:
+    """CTEs ``weighted`` and ``p`` over PARSED: distinct lines (or every copy) to ``P``."""
+    distinct = "DISTINCT " if dedupe else ""
+    return f"""
 weighted AS (
-  SELECT line, item_id, user_id, weight
-  FROM parsed JOIN """ + WEIGHTS_VALUES + """ USING (action)
+  SELECT {distinct}line, item_id, user_id, weight
+  FROM parsed JOIN {weights_values(weights)} USING (action)
   WHERE n_fields >= 3
 ),
 p AS (
   SELECT user_id, item_id, CAST(sum(weight) AS BIGINT) AS pref FROM weighted GROUP BY 1, 2
 )"""
 
+
 # C from p, R from p and c.
 COOC = """
 c AS (
@@ -63,18 +74,19 @@ r AS (
 )"""
 
 
-def top_k_from(table: str, k: int) -> str:
+def top_k_from(table: str, k: int | None = 10) -> str:
     """Rank rows of ``table`` per user by score, then item_id, and keep ranks 1..k."""
+    keep = "" if k is None else f" WHERE rank <= {k}"
     return f"""
 SELECT user_id, CAST(rank AS BIGINT) AS rank, item_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM {table}
-) WHERE rank <= {k}"""
+){keep}"""
 
 
 def with_ctes(*parts: str) -> str:
     return "WITH " + ",".join(parts)
 
 
-LOG_TO_P = with_ctes(LOG_BODY, PARSED, PREFS_DEDUPED)
-LOG_TO_C = with_ctes(LOG_BODY, PARSED, PREFS_DEDUPED, COOC)
-LOG_TO_R = with_ctes(LOG_BODY, PARSED, PREFS_DEDUPED, COOC, SCORES)
+LOG_TO_P = with_ctes(LOG_BODY, PARSED, log_prefs())
+LOG_TO_C = with_ctes(LOG_BODY, PARSED, log_prefs(), COOC)
+LOG_TO_R = with_ctes(LOG_BODY, PARSED, log_prefs(), COOC, SCORES)
