@@ -28,15 +28,16 @@ DEFAULT_TUNING = Tuning()
 
 def recommend_from_prefs(prefs: DataFrame, k: int = DEFAULT_K, exclude_seen: bool = False,
                          min_cooc: int | None = None, users: DataFrame | None = None,
-                         tuning: Tuning = DEFAULT_TUNING) -> DataFrame:
+                         tuning: Tuning = DEFAULT_TUNING, cooc: DataFrame | None = None) -> DataFrame:
     """Top ``k`` items per user from preferences ``P``.
 
-    ``C`` is always built from every user. ``min_cooc`` drops weaker cells before
+    ``C`` is always built from every user (or given, when already computed). ``min_cooc`` drops weaker cells before
     scoring; ``exclude_seen`` drops items the user holds; ``users`` (a DataFrame with
     ``user_id``) restricts scoring to an audience.
     """
     prefs = reuse(prefs)
-    cooc = item_cooccurrence(prefs, tuning.block)
+    if cooc is None:
+        cooc = item_cooccurrence(prefs, tuning.block)
     if min_cooc is not None:
         cooc = cooc.where(F.col("cooc") >= min_cooc)
     scored_prefs = prefs
