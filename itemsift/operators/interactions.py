@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsift.functions.text import comma_fields
-from itemsift.functions.weights import weight_of
+from itemsift.functions.weights import DEFAULT_WEIGHTS, weight_of
 
 ON_MALFORMED = ("fail", "drop")
 
@@ -52,5 +52,23 @@ def filter_known_actions(weighted: DataFrame) -> DataFrame:
 
 def weighted_interactions(log: DataFrame, weights: Mapping[str, int] | None = None,
                           on_malformed: str = "fail") -> DataFrame:
-    """Parse, weight and keep only weighted actions."""
-    return filter_known_actions(weight_actions(parse_interactions(log, on_malformed), weights))
+    """Parse, weight and keep only weighted actions.
+
+    When short lines are dropped anyway, a cheaper split gives the same rows: a line
+    whose third comma field is a weighted (non-empty) action has at least three
+    fields however its trailing empty fields fall, and a line whose third field is
+    anything else is dropped either way. So the line is cut at the third comma
+    only, without removing trailing commas first and without splitting long tails.
+    """
+    chosen = DEFAULT_WEIGHTS if weights is None else weights
+    if on_malformed != "drop" or "" in chosen:
+        return filter_known_actions(weight_actions(parse_interactions(log, on_malformed), weights))
+    keep = [c for c in log.columns if c != "line"]
+    cut = log.select(*keep, "line", F.split("line", ",", 4).alias("_f"))
+    weighted = cut.select(
+        *keep, "line",
+        F.get("_f", 0).alias("item_id"),
+        F.get("_f", 1).alias("user_id"),
+        F.get("_f", 2).alias("action"),
+    ).withColumn("weight", weight_of("action", weights))
+    return filter_known_actions(weighted)

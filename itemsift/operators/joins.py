@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest estimated size, in bytes, of a side that may be broadcast. The estimate
-# is rows times a per-row width taken from the schema, checked by counting.
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+# is rows times a per-row width taken from the schema, checked by counting. A
+# co-occurrence matrix of about a million cells fits; beyond that the sort-merge
+# path with hot-key blocks takes over.
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 # Assumed average width of a string value, in bytes, for the size estimate.
 STRING_WIDTH_GUESS = 24
@@ -58,6 +60,17 @@ def fits_broadcast(df: DataFrame, max_bytes: int) -> bool:
     return row_count_at_most(df, broadcast_row_limit(df, max_bytes)) is not None
 
 
+def by_user(prefs: DataFrame) -> DataFrame:
+    """``P`` hash-partitioned by user and kept for reuse.
+
+    ``P`` is already summed, so a heavy user adds one row per distinct item, not
+    per action. With this layout the self-join on user needs no shuffle, and when
+    ``C`` is broadcast the partial scores, their sum per user and item, and the
+    per-user ranking all stay in the user's partition: no further exchange.
+    """
+    return reuse(prefs.repartition("user_id"))
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Keep a DataFrame that several branches read; lost blocks are recomputed."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

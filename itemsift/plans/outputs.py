@@ -19,9 +19,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of a table that arrives in fewer splits than cores.
+
+    A Parquet file with a single row group is read by one task, which would then
+    parse every line alone. Large inputs arrive in many splits and pass unchanged;
+    filters and column pruning still reach the scan.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsift.operators.cooccurrence import item_cooccurrence
-from itemsift.operators.joins import DEFAULT_BLOCK_ROWS, DEFAULT_BROADCAST_BYTES, reuse
+from itemsift.operators.joins import DEFAULT_BLOCK_ROWS, DEFAULT_BROADCAST_BYTES, by_user
 from itemsift.operators.preferences import preferences_from_log
 from itemsift.operators.ranking import DEFAULT_K, exclude_held, rank_items
 from itemsift.operators.scoring import score_items
@@ -35,7 +35,7 @@ def recommend_from_prefs(prefs: DataFrame, k: int = DEFAULT_K, exclude_seen: boo
     scoring; ``exclude_seen`` drops items the user holds; ``users`` (a DataFrame with
     ``user_id``) restricts scoring to an audience.
     """
-    prefs = reuse(prefs)
+    prefs = by_user(prefs)
     if cooc is None:
         cooc = item_cooccurrence(prefs, tuning.block)
     if min_cooc is not None:
@@ -88,7 +88,7 @@ def recommend_capped_fanout(prefs: DataFrame, max_items_per_user: int = 50, max_
     """Top ``k`` with the fan-out bounded on purpose: ``C`` comes from the full ``P``,
     then only each user's strongest items and each item's strongest neighbours score.
     """
-    prefs = reuse(prefs)
+    prefs = by_user(prefs)
     cooc = item_cooccurrence(prefs, tuning.block)
     scores = score_items(cap_preferences(prefs, max_items_per_user), cap_neighbours(cooc, max_neighbours),
                          tuning.broadcast_bytes, tuning.block)
