@@ -63,7 +63,8 @@ class JobOutput:
         write_lines(lines, path)
         return path
 
-    def report(self, part: str, rejected: DataFrame) -> int:
-        """Store rows a layout could not carry and return how many there were."""
-        kept = self.table(part, rejected)
-        return kept.count()
+    def report(self, part: str, rejected: DataFrame) -> str:
+        """Store rows a layout could not carry, for review, and return where."""
+        path = self.path(part)
+        write_table(rejected, path)
+        return path

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsift.operators.cooccurrence import item_cooccurrence
-from itemsift.operators.joins import DEFAULT_BLOCK_ROWS, DEFAULT_BROADCAST_BYTES, by_user
+from itemsift.operators.joins import DEFAULT_BLOCK_ROWS, DEFAULT_BROADCAST_BYTES, by_user, join_small, reuse
 from itemsift.operators.preferences import preferences_from_log
-from itemsift.operators.ranking import DEFAULT_K, exclude_held, rank_items
+from itemsift.operators.ranking import DEFAULT_K, exclude_held, rank_items, sorted_positions
 from itemsift.operators.scoring import score_items
 
 
@@ -21,6 +21,10 @@ class Tuning:
 
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
     block: int = DEFAULT_BLOCK_ROWS
+    # Replace item IDs by order-preserving integer codes while scoring. This halves
+    # the scoring work but costs a sorted item dictionary; on local[8] at 0.1 scale
+    # the two cancel out (measured), so it is off unless asked for.
+    encode_items: bool = False
 
 
 DEFAULT_TUNING = Tuning()
@@ -34,7 +38,17 @@ def recommend_from_prefs(prefs: DataFrame, k: int = DEFAULT_K, exclude_seen: boo
     ``C`` is always built from every user (or given, when already computed). ``min_cooc`` drops weaker cells before
     scoring; ``exclude_seen`` drops items the user holds; ``users`` (a DataFrame with
     ``user_id``) restricts scoring to an audience.
+
+    With ``tuning.encode_items`` and ``C`` built here, items are first replaced by
+    order-preserving integer codes (see ``item_codes``): the pair counts, partial scores, sums and the
+    ranking then shuffle and hash 8-byte keys instead of strings, and since codes
+    follow binary string order the item tie-break is unchanged. Only the final
+    top-``k`` rows are decoded.
     """
+    codes = None
+    if cooc is None and tuning.encode_items:
+        codes = item_codes(prefs)
+        prefs = encode_items(prefs, codes, tuning.broadcast_bytes)
     prefs = by_user(prefs)
     if cooc is None:
         cooc = item_cooccurrence(prefs, tuning.block)
@@ -47,7 +61,29 @@ def recommend_from_prefs(prefs: DataFrame, k: int = DEFAULT_K, exclude_seen: boo
     scores = score_items(scored_prefs, cooc, tuning.broadcast_bytes, tuning.block)
     if exclude_seen:
         scores = exclude_held(scores, scored_prefs)
-    return rank_items(scores, k)
+    ranked = rank_items(scores, k)
+    if codes is None:
+        return ranked
+    return decode_items(ranked, codes, tuning.broadcast_bytes)
+
+
+def item_codes(prefs: DataFrame) -> DataFrame:
+    """``item_id, code``: each distinct item numbered 1, 2, ... in ascending binary
+    order of its ID, over many tasks (see ``sorted_positions``)."""
+    return reuse(sorted_positions(prefs.select("item_id").distinct(), "item_id", "code"))
+
+
+def encode_items(prefs: DataFrame, codes: DataFrame, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``P`` with each item_id replaced by its code."""
+    return join_small(prefs, codes, "item_id", "inner", broadcast_bytes) \
+        .select("user_id", F.col("code").alias("item_id"), "pref")
+
+
+def decode_items(ranked: DataFrame, codes: DataFrame, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Ranked rows with item codes turned back into item IDs."""
+    coded = ranked.withColumnRenamed("item_id", "code")
+    return join_small(coded, codes, "code", "inner", broadcast_bytes) \
+        .select("user_id", "rank", "item_id", "score")
 
 
 def recommend(lines: DataFrame, weights: Mapping[str, int] | None = None, k: int = DEFAULT_K,

@@ -189,3 +189,13 @@ def test_built_vectors_match_preferences(spark, k):
     for r in log_jobs.preferences(spark, folder).collect():
         want.setdefault(r.user_id, {})[r.item_id] = r.pref
     assert maps == want
+
+
+def test_integer_codes_give_the_same_lists(spark):
+    from itemsift.plans.recommend import Tuning
+
+    folder = f"{data_root()}/odd"
+    lines = log_jobs.log_lines(spark, folder)
+    plain = sorted(tuple(r) for r in recommend(lines, k=10).collect())
+    coded = sorted(tuple(r) for r in recommend(lines, k=10, tuning=Tuning(encode_items=True)).collect())
+    assert coded == plain
