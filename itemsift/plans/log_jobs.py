@@ -11,7 +11,7 @@ tables; the tests run both and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemsift.operators.cleaning import (
@@ -507,3 +507,42 @@ SELECT u.item_id, u.users, n.neighbours, CAST(u.users * n.neighbours AS BIGINT)
 FROM (SELECT item_id, CAST(count(*) AS BIGINT) AS users FROM p GROUP BY 1) u
 JOIN (SELECT item_a AS item_id, CAST(count(*) AS BIGINT) AS neighbours FROM c GROUP BY 1) n USING (item_id)"""
 
+
+
+def segment_top_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign segment, the ten items with the largest total score over the
+    segment's users: what a segment-wide banner would show.
+
+    Users are matched to ``target_users`` exactly and counted once per segment;
+    rows without a segment are left out. Scores are summed per segment and item
+    with a partial aggregate, and each segment keeps its ten best (ties: item_id).
+    """
+    targets = (load(spark, folder, "target_users").where(F.col("segment").isNotNull())
+               .select("user_id", "segment").distinct())
+    prefs = log_preferences(spark, folder)
+    r = scores_for_users(prefs, targets.select("user_id").distinct())
+    per_segment = (r.join(targets, "user_id").groupBy("segment", "item_id")
+                   .agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("users")))
+    w = Window.partitionBy("segment").orderBy(F.col("score").desc(), F.col("item_id").asc())
+    return (per_segment.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= 10)
+            .select("segment", "rank", "item_id", "score", F.col("users").cast("bigint").alias("users")))
+
+
+def scores_for_users(prefs: DataFrame, users: DataFrame) -> DataFrame:
+    """``R`` for an audience, with ``C`` built from every user."""
+    from itemsift.operators.joins import by_user
+
+    prefs = by_user(prefs)
+    cooc = item_cooccurrence(prefs)
+    return score_items(prefs.join(users, "user_id", "left_semi"), cooc)
+
+
+SEGMENT_TOP_ITEMS_SQL = LOG_TO_R + """,
+targets AS (SELECT DISTINCT user_id, segment FROM target_users WHERE segment IS NOT NULL),
+seg AS (
+  SELECT t.segment, r.item_id, sum(r.score) AS score, CAST(count(*) AS BIGINT) AS users
+  FROM r JOIN targets t USING (user_id) GROUP BY 1, 2
+)
+SELECT segment, CAST(rank AS BIGINT) AS rank, item_id, score, users FROM (
+  SELECT *, row_number() OVER (PARTITION BY segment ORDER BY score DESC, item_id) AS rank FROM seg
+) WHERE rank <= 10"""

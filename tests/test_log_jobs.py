@@ -46,6 +46,7 @@ CASES = [
     (J.popular, J.POPULAR_SQL),
     (J.profile_sizes, J.PROFILE_SIZES_SQL),
     (J.item_fanout, J.ITEM_FANOUT_SQL),
+    (J.segment_top_items, J.SEGMENT_TOP_ITEMS_SQL),
 ]
 
 
