@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from itemsift.operators.cooccurrence import item_cooccurrence
 from itemsift.operators.joins import DEFAULT_BLOCK_ROWS, DEFAULT_BROADCAST_BYTES, by_user, join_small, reuse
 from itemsift.operators.preferences import preferences_from_log
-from itemsift.operators.ranking import DEFAULT_K, exclude_held, rank_items, sorted_positions
+from itemsift.operators.ranking import DEFAULT_K, exclude_held, rank_items, top_k_with_ties
 from itemsift.operators.scoring import score_items
 
 
@@ -21,10 +21,8 @@ class Tuning:
 
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
     block: int = DEFAULT_BLOCK_ROWS
-    # Replace item IDs by order-preserving integer codes while scoring. This halves
-    # the scoring work but costs a sorted item dictionary; on local[8] at 0.1 scale
-    # the two cancel out (measured), so it is off unless asked for.
-    encode_items: bool = False
+    # Score with 64-bit hash codes of item IDs (checked unique per run).
+    encode_items: bool = True
 
 
 DEFAULT_TUNING = Tuning()
@@ -35,21 +33,26 @@ def recommend_from_prefs(prefs: DataFrame, k: int = DEFAULT_K, exclude_seen: boo
                          tuning: Tuning = DEFAULT_TUNING, cooc: DataFrame | None = None) -> DataFrame:
     """Top ``k`` items per user from preferences ``P``.
 
-    ``C`` is always built from every user (or given, when already computed). ``min_cooc`` drops weaker cells before
-    scoring; ``exclude_seen`` drops items the user holds; ``users`` (a DataFrame with
-    ``user_id``) restricts scoring to an audience.
-
-    With ``tuning.encode_items`` and ``C`` built here, items are first replaced by
-    order-preserving integer codes (see ``item_codes``): the pair counts, partial scores, sums and the
-    ranking then shuffle and hash 8-byte keys instead of strings, and since codes
-    follow binary string order the item tie-break is unchanged. Only the final
-    top-``k`` rows are decoded.
+    ``C`` is always built from every user (or given, when already computed).
+    ``min_cooc`` drops weaker cells before scoring; ``exclude_seen`` drops items the
+    user holds; ``users`` (a DataFrame with ``user_id``) restricts scoring to an
+    audience.
+
+    With ``tuning.encode_items`` and ``C`` built here, item IDs are replaced by their
+    64-bit hash while counting pairs, multiplying, summing and cutting, so those
+    steps hash, sort and shuffle 8-byte keys instead of strings. The codes are
+    used only after checking that no two items of this ``P`` share one; otherwise
+    the strings are kept. Hash order is not string order, so the cut first keeps
+    every candidate whose score reaches the ``k``-th best (ties kept), and only
+    those rows are decoded and ranked with the item-ID tie-break.
     """
+    prefs = by_user(prefs)
     codes = None
     if cooc is None and tuning.encode_items:
-        codes = item_codes(prefs)
-        prefs = encode_items(prefs, codes, tuning.broadcast_bytes)
-    prefs = by_user(prefs)
+        codes = item_hash_codes(prefs)
+        if codes is not None:
+            # A projection of the kept P: still partitioned by user, not recomputed.
+            prefs = prefs.select("user_id", F.xxhash64("item_id").alias("item_id"), "pref")
     if cooc is None:
         cooc = item_cooccurrence(prefs, tuning.block)
     if min_cooc is not None:
@@ -61,29 +64,26 @@ def recommend_from_prefs(prefs: DataFrame, k: int = DEFAULT_K, exclude_seen: boo
     scores = score_items(scored_prefs, cooc, tuning.broadcast_bytes, tuning.block)
     if exclude_seen:
         scores = exclude_held(scores, scored_prefs)
-    ranked = rank_items(scores, k)
     if codes is None:
-        return ranked
-    return decode_items(ranked, codes, tuning.broadcast_bytes)
-
+        return rank_items(scores, k)
+    contenders = top_k_with_ties(scores, k).withColumnRenamed("item_id", "code")
+    decoded = join_small(contenders, codes, "code", "inner", tuning.broadcast_bytes) \
+        .select("user_id", "item_id", "score")
+    return rank_items(decoded, k)
 
-def item_codes(prefs: DataFrame) -> DataFrame:
-    """``item_id, code``: each distinct item numbered 1, 2, ... in ascending binary
-    order of its ID, over many tasks (see ``sorted_positions``)."""
-    return reuse(sorted_positions(prefs.select("item_id").distinct(), "item_id", "code"))
 
+def item_hash_codes(prefs: DataFrame) -> DataFrame | None:
+    """``code, item_id`` with ``code = xxhash64(item_id)`` for every item of ``P``,
+    or None when two items share a code (then the caller keeps the strings).
 
-def encode_items(prefs: DataFrame, codes: DataFrame, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``P`` with each item_id replaced by its code."""
-    return join_small(prefs, codes, "item_id", "inner", broadcast_bytes) \
-        .select("user_id", F.col("code").alias("item_id"), "pref")
-
-
-def decode_items(ranked: DataFrame, codes: DataFrame, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Ranked rows with item codes turned back into item IDs."""
-    coded = ranked.withColumnRenamed("item_id", "code")
-    return join_small(coded, codes, "code", "inner", broadcast_bytes) \
-        .select("user_id", "rank", "item_id", "score")
+    One aggregation over the distinct items checks the codes are unique.
+    """
+    items = reuse(prefs.select("item_id").distinct().select(F.xxhash64("item_id").alias("code"), "item_id"))
+    check = items.agg(F.count(F.lit(1)).alias("items"), F.countDistinct("code").alias("codes")).first()
+    if check["items"] != check["codes"]:
+        items.unpersist()
+        return None
+    return items
 
 
 def recommend(lines: DataFrame, weights: Mapping[str, int] | None = None, k: int = DEFAULT_K,

@@ -191,11 +191,11 @@ def test_built_vectors_match_preferences(spark, k):
     assert maps == want
 
 
-def test_integer_codes_give_the_same_lists(spark):
+def test_hash_codes_give_the_same_lists(spark):
     from itemsift.plans.recommend import Tuning
 
     folder = f"{data_root()}/odd"
     lines = log_jobs.log_lines(spark, folder)
-    plain = sorted(tuple(r) for r in recommend(lines, k=10).collect())
+    plain = sorted(tuple(r) for r in recommend(lines, k=10, tuning=Tuning(encode_items=False)).collect())
     coded = sorted(tuple(r) for r in recommend(lines, k=10, tuning=Tuning(encode_items=True)).collect())
     assert coded == plain
