@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from itemsift.functions.text import field_count, is_blank, comma_fields
 from itemsift.functions.weights import DEFAULT_WEIGHTS
-from itemsift.operators.joins import DEFAULT_BROADCAST_BYTES, join_small
+from itemsift.operators.joins import DEFAULT_BROADCAST_BYTES, join_small, reuse
 
 LOG_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -22,13 +22,32 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank("line"))
 
 
-def file_headers(nonblank: DataFrame) -> DataFrame:
+# Lines near the top of each file that are searched for its header first.
+HEADER_PROBE_LINES = 1000
+
+
+def file_headers(lines: DataFrame, probe_lines: int = HEADER_PROBE_LINES) -> DataFrame:
     """The header position of each file: its lowest remaining line number.
 
-    A partial aggregate, so only one row per file and task is shuffled, however
-    large a single file is.
+    The search starts with lines numbered up to ``probe_lines``: that filter reaches
+    the Parquet scan, so row groups further down the files can be skipped instead of
+    reading every line's text a second time. Only files whose first ``probe_lines``
+    lines are all blank are searched in full (none, in the usual case). Both are
+    partial aggregates, so one row per file and task is shuffled. The list of files
+    reads only the file_name column.
     """
-    return nonblank.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    nonblank = drop_blank_lines(lines)
+    early = (nonblank.where(F.col("line_no") <= probe_lines)
+             .groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    early = reuse(early)
+    files = lines.select("file_name").distinct()
+    unresolved = files.join(early.select("file_name"), "file_name", "left_anti")
+    if unresolved.limit(1).count() == 0:
+        return early
+    late = (nonblank.where(F.col("line_no") > probe_lines)
+            .join(unresolved, "file_name", "left_semi")
+            .groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    return early.unionByName(late)
 
 
 def skip_headers(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
@@ -38,9 +57,9 @@ def skip_headers(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_
     mid-file stays, as the stored layout implies. The per-file table has one row per
     file; it is broadcast when its counted size allows, else joined by shuffle.
     """
-    nonblank = drop_blank_lines(lines.select("file_name", "line_no", "line"))
-    headers = file_headers(nonblank)
-    return join_small(nonblank, headers, ["file_name", "line_no"], "left_anti", max_broadcast_bytes)
+    lines = lines.select("file_name", "line_no", "line")
+    headers = file_headers(lines)
+    return join_small(drop_blank_lines(lines), headers, ["file_name", "line_no"], "left_anti", max_broadcast_bytes)
 
 
 def dedupe_log(body: DataFrame) -> DataFrame:

@@ -199,3 +199,14 @@ def test_hash_codes_give_the_same_lists(spark):
     plain = sorted(tuple(r) for r in recommend(lines, k=10, tuning=Tuning(encode_items=False)).collect())
     coded = sorted(tuple(r) for r in recommend(lines, k=10, tuning=Tuning(encode_items=True)).collect())
     assert coded == plain
+
+
+def test_headers_found_below_the_probe(spark):
+    from itemsift.operators.cleaning import file_headers
+
+    # Made-up files: one starts with blank lines past the probe, one is all blank.
+    rows = [("a", 1, ""), ("a", 2, " "), ("a", 3, "\t"), ("a", 4, "hdr"), ("a", 5, "i1,u1,click"),
+            ("b", 1, "hdr"), ("b", 2, "i2,u2,cart"), ("c", 1, ""), ("c", 2, "  ")]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = sorted(tuple(r) for r in file_headers(df, probe_lines=2).collect())
+    assert got == [("a", 4), ("b", 1)]
