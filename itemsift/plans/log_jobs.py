@@ -23,7 +23,7 @@ from itemsift.operators.cleaning import (
 )
 from itemsift.operators.cooccurrence import item_cooccurrence, item_pairs, similar_items, similar_items_cosine
 from itemsift.operators.interactions import parse_interactions, weighted_interactions
-from itemsift.operators.joins import reuse
+from itemsift.operators.joins import by_user
 from itemsift.operators.preferences import (
     item_audience,
     preferences_from_cleaned,
@@ -291,7 +291,7 @@ SELECT item_a, CAST(rank AS BIGINT) AS rank, item_b, cooc, similarity FROM (
 
 def contributions(spark: SparkSession, folder: str) -> DataFrame:
     """One partial score per user, held item and candidate."""
-    prefs = reuse(log_preferences(spark, folder))
+    prefs = by_user(log_preferences(spark, folder))
     return score_contributions(prefs, item_cooccurrence(prefs))
 
 
@@ -302,7 +302,7 @@ FROM p JOIN c ON p.item_id = c.item_a"""
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:
     """``R = P . C`` for every user and candidate."""
-    prefs = reuse(log_preferences(spark, folder))
+    prefs = by_user(log_preferences(spark, folder))
     return score_items(prefs, item_cooccurrence(prefs))
 
 
@@ -498,7 +498,7 @@ FROM p GROUP BY user_id"""
 
 def item_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Per item: users, neighbours and the partial-score rows it causes."""
-    prefs = reuse(log_preferences(spark, folder))
+    prefs = by_user(log_preferences(spark, folder))
     return fanout_by_item(prefs, item_cooccurrence(prefs))
 
 
@@ -530,8 +530,6 @@ def segment_top_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def scores_for_users(prefs: DataFrame, users: DataFrame) -> DataFrame:
     """``R`` for an audience, with ``C`` built from every user."""
-    from itemsift.operators.joins import by_user
-
     prefs = by_user(prefs)
     cooc = item_cooccurrence(prefs)
     return score_items(prefs.join(users, "user_id", "left_semi"), cooc)

@@ -210,3 +210,16 @@ def test_headers_found_below_the_probe(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     got = sorted(tuple(r) for r in file_headers(df, probe_lines=2).collect())
     assert got == [("a", 4), ("b", 1)]
+
+
+@pytest.mark.parametrize("encode", [True, False])
+def test_shuffle_path_with_hot_key_blocks_matches_sql(spark, encode):
+    from itemsift.plans.recommend import Tuning
+
+    from conftest import assert_same_rows, duck_for
+
+    folder = f"{data_root()}/odd"
+    # No side may be broadcast and any key with more than 20 rows is split.
+    tuning = Tuning(broadcast_bytes=1, block=20, encode_items=encode)
+    ranked = recommend(log_jobs.log_lines(spark, folder), k=10, tuning=tuning)
+    assert_same_rows(ranked, duck_for(folder), log_jobs.TOP_ITEMS_SQL)
