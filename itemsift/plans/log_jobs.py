@@ -228,7 +228,7 @@ def model_from_log(spark: SparkSession, folder: str) -> DataFrame:
     out.report("rejected_users", rejected_users)
     cooc = out.table("cooc", item_cooccurrence(prefs))
     cooc_text, rejected_cells = layouts.cooccurrence_lines(cooc)
-    out.text("cooc_text", cooc_text)
+    out.text("cooc_text", cooc_text, in_order=True)
     out.report("rejected_cells", rejected_cells)
     return cooc
 
@@ -248,7 +248,11 @@ WHERE NOT regexp_matches(item_a, '[\t:,]') AND NOT regexp_matches(item_b, '[\t:,
 
 def sorted_cooccurrence_text(spark: SparkSession, folder: str) -> DataFrame:
     """Matrix lines numbered in ascending binary order of the whole line."""
-    lines, _ = layouts.cooccurrence_lines(cooccurrence(spark, folder))
+    out = JobOutput(spark, "cooccurrence_lines_sorted")
+    lines, rejected = layouts.cooccurrence_lines(cooccurrence(spark, folder))
+    out.report("rejected_cells", rejected)
+    lines = out.table("lines", lines)
+    out.text("text", lines, in_order=True)
     return sorted_positions(lines, "line", "pos")
 
 

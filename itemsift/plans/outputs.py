@@ -57,10 +57,10 @@ class JobOutput:
         """Store ``df`` as Parquet part ``part`` and return it as stored."""
         return stored(self.spark, df, self.path(part))
 
-    def text(self, part: str, lines: DataFrame) -> str:
-        """Store a one-column table of lines as text part ``part``."""
+    def text(self, part: str, lines: DataFrame, in_order: bool = False) -> str:
+        """Store a one-column table of lines as text part ``part`` (sorted on request)."""
         path = self.path(part)
-        write_lines(lines, path)
+        write_lines(lines, path, in_order)
         return path
 
     def report(self, part: str, rejected: DataFrame) -> str:

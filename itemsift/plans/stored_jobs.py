@@ -184,7 +184,7 @@ def matrix_from_vectors(spark: SparkSession, folder: str) -> DataFrame:
     out = JobOutput(spark, "build_cooccurrence")
     cooc = out.table("cooc", item_cooccurrence(stored_p(spark, folder)))
     lines, rejected = layouts.cooccurrence_lines(cooc)
-    out.text("text", lines)
+    out.text("text", lines, in_order=True)
     out.report("rejected_cells", rejected)
     return cooc
 

@@ -63,9 +63,16 @@ def read_text_files(spark: SparkSession, path: str, file_name_from_partition: bo
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-column table of lines as text files, replacing ``path``."""
-    lines.select("line").write.mode("overwrite").option("lineSep", "\n").text(path)
+def write_lines(lines: DataFrame, path: str, in_order: bool = False) -> None:
+    """Write a one-column table of lines as text files, replacing ``path``.
+
+    With ``in_order`` the lines are range-sorted as binary strings over many tasks,
+    so reading the part files in name order gives one sorted sequence.
+    """
+    lines = lines.select("line")
+    if in_order:
+        lines = lines.orderBy("line")
+    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -223,3 +223,31 @@ def test_shuffle_path_with_hot_key_blocks_matches_sql(spark, encode):
     tuning = Tuning(broadcast_bytes=1, block=20, encode_items=encode)
     ranked = recommend(log_jobs.log_lines(spark, folder), k=10, tuning=tuning)
     assert_same_rows(ranked, duck_for(folder), log_jobs.TOP_ITEMS_SQL)
+
+
+def test_stage_ranges_resume_to_the_same_lists(spark, scratch_dir):
+    from itemsift.plans.stages import run_stages
+
+    folder = f"{data_root()}/sf0.001"
+    lines = log_jobs.log_lines(spark, folder)
+    want = sorted(tuple(r) for r in recommend(lines, k=10).collect())
+    full = run_stages(spark, f"{scratch_dir}/full", 1, 6, lines=lines)
+    assert sorted(tuple(r) for r in full["ranked"].collect()) == want
+    # Stop after stage 3, then resume from the stored P and C, keeping partial scores.
+    first = run_stages(spark, f"{scratch_dir}/part", 1, 3, lines=lines)
+    rest = run_stages(spark, f"{scratch_dir}/part", 4, 6, prefs=first["prefs"], cooc=first["cooc"],
+                      keep_contributions=True)
+    assert sorted(tuple(r) for r in rest["ranked"].collect()) == want
+    assert rest["contributions"].count() == sum(r.contributions for r in log_jobs.item_fanout(spark, folder).collect())
+
+
+def test_sorted_text_sink_orders_lines(spark, scratch_dir):
+    from itemsift.sources.files import write_lines
+
+    df = spark.createDataFrame([(f"i{n}:i1\t1",) for n in range(50)], "line string")
+    write_lines(df, f"{scratch_dir}/sorted", in_order=True)
+    import glob
+    text = []
+    for part in sorted(glob.glob(f"{scratch_dir}/sorted/part-*")):
+        text += open(part).read().splitlines()
+    assert text == sorted(text, key=lambda t: t.encode())
