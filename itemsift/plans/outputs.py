@@ -26,8 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     parse every line alone. Large inputs arrive in many splits and pass unchanged;
     filters and column pruning still reach the scan.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Spark Connect) session exposes neither; leave the plan as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 

@@ -251,3 +251,16 @@ def test_sorted_text_sink_orders_lines(spark, scratch_dir):
     for part in sorted(glob.glob(f"{scratch_dir}/sorted/part-*")):
         text += open(part).read().splitlines()
     assert text == sorted(text, key=lambda t: t.encode())
+
+
+def test_results_do_not_depend_on_partition_count_or_row_order(spark):
+    folder = f"{data_root()}/sf0.001"
+    lines = log_jobs.log_lines(spark, folder)
+    want = sorted(tuple(r) for r in recommend(lines, k=10).collect())
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        shuffled = lines.orderBy(F.rand(7)).repartition(5)
+        assert sorted(tuple(r) for r in recommend(shuffled, k=10).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
