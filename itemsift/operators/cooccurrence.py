@@ -20,7 +20,7 @@ def item_pairs(prefs: DataFrame, block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     held = prefs.select("user_id", "item_id")
     a = held.select("user_id", F.col("item_id").alias("item_a"))
     b = held.select("user_id", F.col("item_id").alias("item_b"))
-    return grid_join(a, b, "user_id", "user_id", "item_a", "item_b", block=block) \
+    return grid_join(a, b, "user_id", "user_id", "item_a", "item_b", block=block, self_join=True) \
         .select("user_id", "item_a", "item_b")
 
 

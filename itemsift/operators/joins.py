@@ -93,21 +93,27 @@ def _hot_keys(side: DataFrame, key: str, block: int, name: str) -> DataFrame:
 
 def grid_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               left_spread: str, right_spread: str, block: int = DEFAULT_BLOCK_ROWS,
-              max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+              max_bytes: int = DEFAULT_BROADCAST_BYTES, self_join: bool = False) -> DataFrame:
     """Inner equi-join of ``left.left_key = right.right_key`` that splits hot keys.
 
     ``left_spread`` and ``right_spread`` name columns whose hash places a row in a
     block; they should take many values within a hot key (for a self-join on user,
     the item). The result holds the columns of both sides; the helper columns used
-    for blocking are dropped.
+    for blocking are dropped. ``self_join`` says both sides hold the same rows per
+    key (a table paired with itself), so keys are counted once.
     """
-    hot_left = _hot_keys(left, left_key, block, "_gl").withColumnRenamed(left_key, "_hk")
-    hot_right = _hot_keys(right, right_key, block, "_gr").withColumnRenamed(right_key, "_hk")
-    hot = reuse(hot_left.join(hot_right, "_hk", "full_outer").select(
-        "_hk",
-        F.coalesce("_gl", F.lit(1)).alias("_gl"),
-        F.coalesce("_gr", F.lit(1)).alias("_gr"),
-    ))
+    if self_join:
+        # Both sides hold the same rows per key: count once, split both alike.
+        hot = reuse(_hot_keys(left, left_key, block, "_gl").select(
+            F.col(left_key).alias("_hk"), "_gl", F.col("_gl").alias("_gr")))
+    else:
+        hot_left = _hot_keys(left, left_key, block, "_gl").withColumnRenamed(left_key, "_hk")
+        hot_right = _hot_keys(right, right_key, block, "_gr").withColumnRenamed(right_key, "_hk")
+        hot = reuse(hot_left.join(hot_right, "_hk", "full_outer").select(
+            "_hk",
+            F.coalesce("_gl", F.lit(1)).alias("_gl"),
+            F.coalesce("_gr", F.lit(1)).alias("_gr"),
+        ))
     n_hot = row_count_at_most(hot, broadcast_row_limit(hot, max_bytes))
     if n_hot == 0:
         hot.unpersist()
