@@ -202,7 +202,7 @@ FROM p WHERE user_id NOT IN (SELECT user_id FROM bad_users) GROUP BY user_id"""
 
 def pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every ordered pair of items held by one user, each item with itself too."""
-    return item_pairs(log_preferences(spark, folder))
+    return item_pairs(by_user(log_preferences(spark, folder)))
 
 
 PAIRS_SQL = LOG_TO_P + "\nSELECT a.user_id, a.item_id AS item_a, b.item_id AS item_b FROM p a JOIN p b USING (user_id)"
@@ -210,7 +210,7 @@ PAIRS_SQL = LOG_TO_P + "\nSELECT a.user_id, a.item_id AS item_a, b.item_id AS it
 
 def cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """``C``: distinct users per ordered item pair, diagonal included."""
-    return item_cooccurrence(log_preferences(spark, folder))
+    return item_cooccurrence(by_user(log_preferences(spark, folder)))
 
 
 COOCCURRENCE_SQL = LOG_TO_C + "\nSELECT item_a, item_b, cooc FROM c"
