@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -17,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming deduplication keeps every action seen; RocksDB keeps that state on
+    # local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 OUTPUT_ROOT_CONF = "itemsift.output.root"
@@ -83,21 +86,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """The stable folder of ``job``; reruns replace what it holds."""
     return f"{output_root(spark)}/{job}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that must touch the local file system."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_filesystem(path: str) -> bool:
-    return "://" not in path.replace("file://", "") and not path.startswith(("hdfs:", "s3", "gs:", "abfs"))
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_filesystem(path):
-        os.makedirs(local_path(path), exist_ok=True)

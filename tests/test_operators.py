@@ -264,3 +264,13 @@ def test_results_do_not_depend_on_partition_count_or_row_order(spark):
         assert sorted(tuple(r) for r in recommend(shuffled, k=10).collect()) == want
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_vector_map_lines_match_row_lines(spark):
+    folder = f"{data_root()}/sf0.001"
+    prefs = log_jobs.preferences(spark, folder)
+    from itemsift.operators.preferences import user_vectors
+
+    from_rows, _ = layouts.user_vector_lines(prefs)
+    from_maps, _ = layouts.map_vector_lines(user_vectors(prefs))
+    assert sorted(r.line for r in from_maps.collect()) == sorted(r.line for r in from_rows.collect())
