@@ -114,7 +114,7 @@ def log_quality_report(lines: DataFrame, weights=None,
     nonblank = drop_blank_lines(lines)
     header = nonblank.agg(F.countDistinct("file_name").alias("lines")) \
         .select(F.lit("header").alias("category"), "lines")
-    copies = dedupe_log(skip_headers(lines, max_broadcast_bytes))
+    copies = reuse(dedupe_log(skip_headers(lines, max_broadcast_bytes)))
     duplicate = copies.agg(F.sum(F.col("copies") - 1).alias("lines")) \
         .select(F.lit("duplicate").alias("category"), "lines")
     firsts = (copies.select(F.coalesce(_content_reason("line", weights), F.lit("valid")).alias("category"))
