@@ -71,9 +71,27 @@ def by_user(prefs: DataFrame) -> DataFrame:
     return reuse(prefs.repartition("user_id"))
 
 
+# Every DataFrame kept by ``reuse``, in order, so a finished job can release what
+# it kept (see ``release_since``).
+_KEPT: list[DataFrame] = []
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Keep a DataFrame that several branches read; lost blocks are recomputed."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _KEPT.append(kept)
+    return kept
+
+
+def kept_count() -> int:
+    """A mark for ``release_since``: how many DataFrames have been kept so far."""
+    return len(_KEPT)
+
+
+def release_since(mark: int) -> None:
+    """Release the DataFrames kept after ``mark``, once nothing lazy still reads them."""
+    while len(_KEPT) > mark:
+        _KEPT.pop().unpersist()
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

@@ -72,7 +72,7 @@ def cleaned_log(spark: SparkSession, folder: str) -> DataFrame:
     out = JobOutput(spark, "clean_log")
     cleaned = out.table("cleaned", clean_log(log_lines(spark, folder)))
     out.text("text", cleaned)
-    return cleaned
+    return out.done(cleaned)
 
 
 CLEANED_LOG_SQL = with_ctes(LOG_BODY) + "\nSELECT DISTINCT line FROM body"
@@ -124,7 +124,7 @@ SELECT category, CAST(count(*) AS BIGINT) AS lines FROM (
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the job drops for their content, stored in their own table."""
     out = JobOutput(spark, "quarantine_malformed_lines")
-    return out.table("quarantine", quarantine_malformed_lines(log_lines(spark, folder)))
+    return out.done(out.table("quarantine", quarantine_malformed_lines(log_lines(spark, folder))))
 
 
 MALFORMED_LINES_SQL = with_ctes(LOG_BODY, PARSED) + """
@@ -176,7 +176,7 @@ def stored_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
     lines, rejected = layouts.user_vector_lines(prefs)
     out.text("text", lines)
     out.report("rejected_users", rejected)
-    return user_vectors(prefs)
+    return out.done(user_vectors(prefs))
 
 
 def vector_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +184,7 @@ def vector_text(spark: SparkSession, folder: str) -> DataFrame:
     out = JobOutput(spark, "user_vector_lines")
     lines, rejected = layouts.user_vector_lines(log_preferences(spark, folder))
     out.report("rejected_users", rejected)
-    return out.table("lines", lines)
+    return out.done(out.table("lines", lines))
 
 
 VECTOR_TEXT_SQL = LOG_TO_P + r""",
@@ -230,7 +230,7 @@ def model_from_log(spark: SparkSession, folder: str) -> DataFrame:
     cooc_text, rejected_cells = layouts.cooccurrence_lines(cooc)
     out.text("cooc_text", cooc_text, in_order=True)
     out.report("rejected_cells", rejected_cells)
-    return cooc
+    return out.done(cooc)
 
 
 def cooccurrence_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +238,7 @@ def cooccurrence_text(spark: SparkSession, folder: str) -> DataFrame:
     out = JobOutput(spark, "cooccurrence_lines")
     lines, rejected = layouts.cooccurrence_lines(cooccurrence(spark, folder))
     out.report("rejected_cells", rejected)
-    return out.table("lines", lines)
+    return out.done(out.table("lines", lines))
 
 
 COOCCURRENCE_TEXT_SQL = LOG_TO_C + r"""
@@ -318,7 +318,7 @@ def score_text(spark: SparkSession, folder: str) -> DataFrame:
     out = JobOutput(spark, "score_text_lines")
     lines, rejected = layouts.score_lines(scores(spark, folder))
     out.report("rejected_rows", rejected)
-    return out.table("lines", lines)
+    return out.done(out.table("lines", lines))
 
 
 def java_double_sql(x: str) -> str:
@@ -352,7 +352,7 @@ def top_items(spark: SparkSession, folder: str) -> DataFrame:
     lines, rejected = layouts.recommendation_lines(ranked)
     out.text("lists", lines)
     out.report("rejected_users", rejected)
-    return ranked
+    return out.done(ranked)
 
 
 TOP_ITEMS_SQL = LOG_TO_R + top_k_from("r", 10)
@@ -365,7 +365,7 @@ def top_items_every_copy(spark: SparkSession, folder: str) -> DataFrame:
     lines, rejected = layouts.recommendation_lines(ranked)
     out.text("lists", lines)
     out.report("rejected_users", rejected)
-    return ranked
+    return out.done(ranked)
 
 
 TOP_ITEMS_EVERY_COPY_SQL = with_ctes(LOG_BODY, PARSED, log_prefs(dedupe=False), COOC, SCORES) + top_k_from("r", 10)
@@ -445,7 +445,7 @@ def list_text(spark: SparkSession, folder: str) -> DataFrame:
     out = JobOutput(spark, "recommendation_lines")
     lines, rejected = layouts.recommendation_lines(recommend(log_lines(spark, folder), k=10))
     out.report("rejected_users", rejected)
-    return out.table("lines", lines)
+    return out.done(out.table("lines", lines))
 
 
 LIST_TEXT_SQL = LOG_TO_R + r""",

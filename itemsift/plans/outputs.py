@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from itemsift.operators.joins import kept_count, release_since
 from itemsift.session import job_folder
 from itemsift.sources.files import write_lines, write_table
 
@@ -54,6 +55,13 @@ class JobOutput:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = job_folder(spark, job)
+        self._mark = kept_count()
+
+    def done(self, result: DataFrame) -> DataFrame:
+        """Release what the job kept in memory and return ``result``, which must read
+        only stored tables."""
+        release_since(self._mark)
+        return result
 
     def path(self, part: str) -> str:
         return f"{self.folder}/{part}"

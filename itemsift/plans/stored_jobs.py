@@ -156,7 +156,7 @@ def skipped_cells(spark: SparkSession, folder: str) -> DataFrame:
     out = JobOutput(spark, "quarantine_bad_cells")
     bad = bad_cells(_lines(spark, folder, "vector_lines"), _lines(spark, folder, "cooc_lines"),
                     _lines(spark, folder, "score_lines"))
-    return out.table("cells", bad)
+    return out.done(out.table("cells", bad))
 
 
 def matrix_problems(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +186,7 @@ def matrix_from_vectors(spark: SparkSession, folder: str) -> DataFrame:
     lines, rejected = layouts.cooccurrence_lines(cooc)
     out.text("text", lines, in_order=True)
     out.report("rejected_cells", rejected)
-    return cooc
+    return out.done(cooc)
 
 
 MATRIX_FROM_VECTORS_SQL = _with(STORED_P_CTE) + """
@@ -201,7 +201,7 @@ def stored_contributions(spark: SparkSession, folder: str) -> DataFrame:
     lines, rejected = layouts.score_lines(parts, "partial")
     out.text("text", lines)
     out.report("rejected_rows", rejected)
-    return parts
+    return out.done(parts)
 
 
 STORED_CONTRIBUTIONS_SQL = _with(STORED_P_CTE, STORED_C_CTE) + """
@@ -218,7 +218,7 @@ def summed_stored_contributions(spark: SparkSession, folder: str) -> DataFrame:
     lines, rejected = layouts.score_lines(summed)
     out.text("text", lines)
     out.report("rejected_rows", rejected)
-    return summed
+    return out.done(summed)
 
 
 SUMMED_STORED_CONTRIBUTIONS_SQL = _with(SCORE_ROWS_CTE) + """
@@ -232,7 +232,7 @@ def ranked_stored_scores(spark: SparkSession, folder: str) -> DataFrame:
     lines, rejected = layouts.recommendation_lines(ranked)
     out.text("lists", lines)
     out.report("rejected_users", rejected)
-    return ranked
+    return out.done(ranked)
 
 
 RANKED_STORED_SCORES_SQL = _with(SCORE_ROWS_CTE) + """
@@ -255,7 +255,7 @@ def scores_from_model(spark: SparkSession, folder: str, keep_contributions: bool
     lines, rejected = layouts.score_lines(summed)
     out.text("text", lines)
     out.report("rejected_rows", rejected)
-    return summed
+    return out.done(summed)
 
 
 SCORES_FROM_MODEL_SQL = _with(STORED_P_CTE, STORED_C_CTE) + """
@@ -332,7 +332,7 @@ def refreshed_top_items(spark: SparkSession, folder: str) -> DataFrame:
     lists, rejected_list_users = layouts.recommendation_lines(ranked)
     out.text("lists", lists)
     out.report("rejected_list_users", rejected_list_users)
-    return ranked
+    return out.done(ranked)
 
 
 REFRESHED_TOP_ITEMS_SQL = _with(STORED_P_CTE, LOG_BODY, PARSED, log_prefs(), _MERGED_P) + """,
