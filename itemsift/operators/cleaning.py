@@ -22,32 +22,12 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank("line"))
 
 
-# Lines near the top of each file that are searched for its header first.
-HEADER_PROBE_LINES = 1000
+def file_headers(lines: DataFrame) -> DataFrame:
+    """The header position of each file: its lowest line number that isn't blank.
 
-
-def file_headers(lines: DataFrame, probe_lines: int = HEADER_PROBE_LINES) -> DataFrame:
-    """The header position of each file: its lowest remaining line number.
-
-    The search starts with lines numbered up to ``probe_lines``: that filter reaches
-    the Parquet scan, so row groups further down the files can be skipped instead of
-    reading every line's text a second time. Only files whose first ``probe_lines``
-    lines are all blank are searched in full (none, in the usual case). Both are
-    partial aggregates, so one row per file and task is shuffled. The list of files
-    reads only the file_name column.
+    Each task sends one row per file it has read.
     """
-    nonblank = drop_blank_lines(lines)
-    early = (nonblank.where(F.col("line_no") <= probe_lines)
-             .groupBy("file_name").agg(F.min("line_no").alias("line_no")))
-    early = reuse(early)
-    files = lines.select("file_name").distinct()
-    unresolved = files.join(early.select("file_name"), "file_name", "left_anti")
-    if unresolved.limit(1).count() == 0:
-        return early
-    late = (nonblank.where(F.col("line_no") > probe_lines)
-            .join(unresolved, "file_name", "left_semi")
-            .groupBy("file_name").agg(F.min("line_no").alias("line_no")))
-    return early.unionByName(late)
+    return drop_blank_lines(lines).groupBy("file_name").agg(F.min("line_no").alias("line_no"))
 
 
 def skip_headers(lines: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:

@@ -1,6 +1,6 @@
 """Join strategies that stay safe when one key holds a large share of the rows.
 
-* ``join_small`` broadcasts a side only after counting it, and otherwise leaves the
+* ``join_small`` broadcasts a side only after measuring it, and otherwise leaves the
   choice to Spark (sort-merge, which adaptive execution may still turn into a
   broadcast or split when skewed).
 * ``grid_join`` handles keys whose *output* explodes: a user with ``n`` items makes
@@ -13,18 +13,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size, in bytes, of a side that may be broadcast. The estimate
-# is rows times a per-row width taken from the schema, checked by counting. A
-# co-occurrence matrix of about a million cells fits; beyond that the sort-merge
-# path with hot-key blocks takes over.
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+from itemsift.session import checkpoint_dir
 
-# Assumed average width of a string value, in bytes, for the size estimate.
-STRING_WIDTH_GUESS = 24
+# Largest measured size, in bytes, of a side that may be broadcast. A co-occurrence
+# matrix of about a million cells fits; beyond that the sort-merge path with hot-key
+# blocks takes over.
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 # Rows of one key on one side above which the key is split into blocks. A task then
 # joins at most about block * block row pairs.
@@ -32,32 +29,21 @@ DEFAULT_BLOCK_ROWS = 4_000
 
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> int | None:
-    """The row count of ``df`` when it is at most ``limit``, else None."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
-
-
-def estimated_row_bytes(df: DataFrame) -> int:
-    """Bytes one row takes in Spark's binary row format, guessing string widths."""
-    width = 8 * (1 + (len(df.schema.fields) + 63) // 64)
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes that the rows of ``df`` take in Spark's binary row format, summed where they
+    are: each task sends one number."""
+    width = F.lit(8 * (1 + len(df.columns)))
     for field in df.schema.fields:
-        width += 8
         if field.dataType.typeName() in ("string", "binary"):
-            width += STRING_WIDTH_GUESS
+            width = width + F.coalesce(F.octet_length(field.name), F.lit(0))
         elif field.dataType.typeName() in ("array", "map", "struct"):
-            width += 8 * STRING_WIDTH_GUESS
-    return width
-
-
-def broadcast_row_limit(df: DataFrame, max_bytes: int) -> int:
-    """How many rows of ``df`` fit in ``max_bytes``."""
-    return max(1, max_bytes // estimated_row_bytes(df))
+            width = width + F.coalesce(F.octet_length(F.to_json(F.struct(field.name))), F.lit(0))
+    return df.agg(F.sum(width.cast("long"))).first()[0] or 0
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int) -> bool:
-    """True when ``df`` is proven, by counting, to fit the broadcast budget."""
-    return row_count_at_most(df, broadcast_row_limit(df, max_bytes)) is not None
+    """True when ``df`` is measured to fit the broadcast budget."""
+    return measured_bytes(df) <= max_bytes
 
 
 def by_user(prefs: DataFrame) -> DataFrame:
@@ -71,27 +57,16 @@ def by_user(prefs: DataFrame) -> DataFrame:
     return reuse(prefs.repartition("user_id"))
 
 
-# Every DataFrame kept by ``reuse``, in order, so a finished job can release what
-# it kept (see ``release_since``).
-_KEPT: list[DataFrame] = []
-
-
 def reuse(df: DataFrame) -> DataFrame:
-    """Keep a DataFrame that several branches read; lost blocks are recomputed."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _KEPT.append(kept)
-    return kept
-
+    """Compute a DataFrame that several branches read, once, into the shared checkpoint
+    folder.
 
-def kept_count() -> int:
-    """A mark for ``release_since``: how many DataFrames have been kept so far."""
-    return len(_KEPT)
-
-
-def release_since(mark: int) -> None:
-    """Release the DataFrames kept after ``mark``, once nothing lazy still reads them."""
-    while len(_KEPT) > mark:
-        _KEPT.pop().unpersist()
+    The result stands for the rows as they are now. Tables kept in memory would be found
+    again by the path they were read from, also after that table was replaced; a
+    checkpoint never is. It also outlives lost executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
@@ -132,12 +107,11 @@ def grid_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
             F.coalesce("_gl", F.lit(1)).alias("_gl"),
             F.coalesce("_gr", F.lit(1)).alias("_gr"),
         ))
-    n_hot = row_count_at_most(hot, broadcast_row_limit(hot, max_bytes))
-    if n_hot == 0:
-        hot.unpersist()
+    hot_bytes = measured_bytes(hot)
+    if hot_bytes == 0:
         return left.join(right, F.col(left_key) == F.col(right_key), "inner") if left_key != right_key \
             else left.join(right, left_key, "inner")
-    hot_side = F.broadcast(hot) if n_hot is not None else hot
+    hot_side = F.broadcast(hot) if hot_bytes <= max_bytes else hot
 
     def with_blocks(side: DataFrame, key: str) -> DataFrame:
         return side.join(hot_side, side[key] == hot_side["_hk"], "left").drop("_hk").select(

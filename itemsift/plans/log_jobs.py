@@ -69,10 +69,10 @@ def log_preferences(spark: SparkSession, folder: str, weights=None, dedupe: bool
 
 def cleaned_log(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned log, stored as header-less text and returned as ``line``."""
-    out = JobOutput(spark, "clean_log")
+    out = JobOutput(spark, "clean_log", folder)
     cleaned = out.table("cleaned", clean_log(log_lines(spark, folder)))
     out.text("text", cleaned)
-    return out.done(cleaned)
+    return cleaned
 
 
 CLEANED_LOG_SQL = with_ctes(LOG_BODY) + "\nSELECT DISTINCT line FROM body"
@@ -123,8 +123,8 @@ SELECT category, CAST(count(*) AS BIGINT) AS lines FROM (
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the job drops for their content, stored in their own table."""
-    out = JobOutput(spark, "quarantine_malformed_lines")
-    return out.done(out.table("quarantine", quarantine_malformed_lines(log_lines(spark, folder))))
+    out = JobOutput(spark, "quarantine_malformed_lines", folder)
+    return out.table("quarantine", quarantine_malformed_lines(log_lines(spark, folder)))
 
 
 MALFORMED_LINES_SQL = with_ctes(LOG_BODY, PARSED) + """
@@ -171,20 +171,20 @@ PREFERENCES_SQL = LOG_TO_P + "\nSELECT user_id, item_id, pref FROM p"
 
 def stored_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Stage 2 job: user vectors, stored as text lines (rejected users reported)."""
-    out = JobOutput(spark, "build_user_vectors")
+    out = JobOutput(spark, "build_user_vectors", folder)
     prefs = out.table("prefs", log_preferences(spark, folder))
     lines, rejected = layouts.user_vector_lines(prefs)
     out.text("text", lines)
     out.report("rejected_users", rejected)
-    return out.done(user_vectors(prefs))
+    return user_vectors(prefs)
 
 
 def vector_text(spark: SparkSession, folder: str) -> DataFrame:
     """User vectors as stored text lines; users the layout cannot carry are reported."""
-    out = JobOutput(spark, "user_vector_lines")
+    out = JobOutput(spark, "user_vector_lines", folder)
     lines, rejected = layouts.user_vector_lines(log_preferences(spark, folder))
     out.report("rejected_users", rejected)
-    return out.done(out.table("lines", lines))
+    return out.table("lines", lines)
 
 
 VECTOR_TEXT_SQL = LOG_TO_P + r""",
@@ -218,7 +218,7 @@ COOCCURRENCE_SQL = LOG_TO_C + "\nSELECT item_a, item_b, cooc FROM c"
 
 def model_from_log(spark: SparkSession, folder: str) -> DataFrame:
     """Stages 1 to 3: store the cleaned log, user vectors and matrix; return ``C``."""
-    out = JobOutput(spark, "log_to_model")
+    out = JobOutput(spark, "log_to_model", folder)
     lines = log_lines(spark, folder)
     cleaned = out.table("cleaned", clean_log(lines))
     out.text("cleaned_text", cleaned)
@@ -230,15 +230,15 @@ def model_from_log(spark: SparkSession, folder: str) -> DataFrame:
     cooc_text, rejected_cells = layouts.cooccurrence_lines(cooc)
     out.text("cooc_text", cooc_text, in_order=True)
     out.report("rejected_cells", rejected_cells)
-    return out.done(cooc)
+    return cooc
 
 
 def cooccurrence_text(spark: SparkSession, folder: str) -> DataFrame:
     """Matrix cells as stored text lines; cells the layout cannot carry are reported."""
-    out = JobOutput(spark, "cooccurrence_lines")
+    out = JobOutput(spark, "cooccurrence_lines", folder)
     lines, rejected = layouts.cooccurrence_lines(cooccurrence(spark, folder))
     out.report("rejected_cells", rejected)
-    return out.done(out.table("lines", lines))
+    return out.table("lines", lines)
 
 
 COOCCURRENCE_TEXT_SQL = LOG_TO_C + r"""
@@ -248,7 +248,7 @@ WHERE NOT regexp_matches(item_a, '[\t:,]') AND NOT regexp_matches(item_b, '[\t:,
 
 def sorted_cooccurrence_text(spark: SparkSession, folder: str) -> DataFrame:
     """Matrix lines numbered in ascending binary order of the whole line."""
-    out = JobOutput(spark, "cooccurrence_lines_sorted")
+    out = JobOutput(spark, "cooccurrence_lines_sorted", folder)
     lines, rejected = layouts.cooccurrence_lines(cooccurrence(spark, folder))
     out.report("rejected_cells", rejected)
     lines = out.table("lines", lines)
@@ -315,10 +315,10 @@ SCORES_SQL = LOG_TO_R + "\nSELECT user_id, item_id, score FROM r"
 
 def score_text(spark: SparkSession, folder: str) -> DataFrame:
     """All scores as stored text lines; rows the layout cannot carry are reported."""
-    out = JobOutput(spark, "score_text_lines")
+    out = JobOutput(spark, "score_text_lines", folder)
     lines, rejected = layouts.score_lines(scores(spark, folder))
     out.report("rejected_rows", rejected)
-    return out.done(out.table("lines", lines))
+    return out.table("lines", lines)
 
 
 def java_double_sql(x: str) -> str:
@@ -347,12 +347,12 @@ RANKED_ITEMS_SQL = LOG_TO_R + top_k_from("r", None)
 
 def top_items(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship job: each user's ten best items, stored as list lines."""
-    out = JobOutput(spark, "recommend")
+    out = JobOutput(spark, "recommend", folder)
     ranked = out.table("ranked", recommend(log_lines(spark, folder), k=10))
     lines, rejected = layouts.recommendation_lines(ranked)
     out.text("lists", lines)
     out.report("rejected_users", rejected)
-    return out.done(ranked)
+    return ranked
 
 
 TOP_ITEMS_SQL = LOG_TO_R + top_k_from("r", 10)
@@ -360,12 +360,12 @@ TOP_ITEMS_SQL = LOG_TO_R + top_k_from("r", 10)
 
 def top_items_every_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten when repeated log lines each add their weight again."""
-    out = JobOutput(spark, "recommend_as_written")
+    out = JobOutput(spark, "recommend_as_written", folder)
     ranked = out.table("ranked", recommend(log_lines(spark, folder), k=10, dedupe=False))
     lines, rejected = layouts.recommendation_lines(ranked)
     out.text("lists", lines)
     out.report("rejected_users", rejected)
-    return out.done(ranked)
+    return ranked
 
 
 TOP_ITEMS_EVERY_COPY_SQL = with_ctes(LOG_BODY, PARSED, log_prefs(dedupe=False), COOC, SCORES) + top_k_from("r", 10)
@@ -442,10 +442,10 @@ def top_item_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_text(spark: SparkSession, folder: str) -> DataFrame:
     """The top-ten lists as stored text lines; users the layout cannot carry are reported."""
-    out = JobOutput(spark, "recommendation_lines")
+    out = JobOutput(spark, "recommendation_lines", folder)
     lines, rejected = layouts.recommendation_lines(recommend(log_lines(spark, folder), k=10))
     out.report("rejected_users", rejected)
-    return out.done(out.table("lines", lines))
+    return out.table("lines", lines)
 
 
 LIST_TEXT_SQL = LOG_TO_R + r""",
@@ -473,11 +473,12 @@ def estimated_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Per item, an estimate of its distinct users from mergeable sketches.
 
     The estimate reads the weighted lines directly, so no exact ``P`` has to be
-    built: each task keeps one small sketch per item and only sketches shuffle.
+    built: each task keeps one sketch per item and only sketches shuffle. A sketch grows
+    with the users it has seen, so rare items cost little.
     """
     weighted = weighted_interactions(skip_headers(log_lines(spark, folder)).select("line"), on_malformed="drop")
     return weighted.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd=0.01).cast("double").alias("users_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(12))).cast("double").alias("users_estimate"))
 
 
 def popular(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,10 @@ rerun never accumulates.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from itemsift.operators.joins import kept_count, release_since
 from itemsift.session import job_folder
 from itemsift.sources.files import write_lines, write_table
 
@@ -21,11 +22,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a table that arrives in fewer splits than cores.
+    """Give every core a share of a table that arrives in a single split.
 
-    A Parquet file with a single row group is read by one task, which would then
-    parse every line alone. Large inputs arrive in many splits and pass unchanged;
-    filters and column pruning still reach the scan.
+    A Parquet file with one row group is read by one task, which would then parse every
+    line alone. At most one split is dealt out; any larger table passes unchanged.
     """
     try:
         parallelism = df.sparkSession.sparkContext.defaultParallelism
@@ -33,9 +33,7 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # A remote (Spark Connect) session exposes neither; leave the plan as it is.
         return df
-    if splits < parallelism:
-        return df.repartition(parallelism)
-    return df
+    return df.repartition(parallelism) if splits == 1 else df
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,18 +48,16 @@ def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 class JobOutput:
-    """The folder of one named job and helpers to store its parts there."""
+    """The folder of one named job and helpers to store its parts there.
+
+    Each input folder has an output folder of its own: a rerun replaces only what came
+    from the same input.
+    """
 
-    def __init__(self, spark: SparkSession, job: str):
+    def __init__(self, spark: SparkSession, job: str, source: str = ""):
         self.spark = spark
-        self.folder = job_folder(spark, job)
-        self._mark = kept_count()
-
-    def done(self, result: DataFrame) -> DataFrame:
-        """Release what the job kept in memory and return ``result``, which must read
-        only stored tables."""
-        release_since(self._mark)
-        return result
+        name = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+        self.folder = job_folder(spark, f"{job}/of-{name}" if source else job)
 
     def path(self, part: str) -> str:
         return f"{self.folder}/{part}"

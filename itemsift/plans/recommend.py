@@ -81,7 +81,6 @@ def item_hash_codes(prefs: DataFrame) -> DataFrame | None:
     items = reuse(prefs.select("item_id").distinct().select(F.xxhash64("item_id").alias("code"), "item_id"))
     check = items.agg(F.count(F.lit(1)).alias("items"), F.countDistinct("code").alias("codes")).first()
     if check["items"] != check["codes"]:
-        items.unpersist()
         return None
     return items
 

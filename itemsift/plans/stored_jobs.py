@@ -153,10 +153,10 @@ SELECT regexp_extract(file_name, '([^/]*)/[^/]*$', 1) AS source, file_name, line
 
 def skipped_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored line or vector entry the readers skip, stored in its own table."""
-    out = JobOutput(spark, "quarantine_bad_cells")
+    out = JobOutput(spark, "quarantine_bad_cells", folder)
     bad = bad_cells(_lines(spark, folder, "vector_lines"), _lines(spark, folder, "cooc_lines"),
                     _lines(spark, folder, "score_lines"))
-    return out.done(out.table("cells", bad))
+    return out.table("cells", bad)
 
 
 def matrix_problems(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,12 +181,12 @@ WHERE s.cooc > coalesce(da.d, 0) OR s.cooc > coalesce(db.d, 0)"""
 
 def matrix_from_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Stage 3 job: ``C`` from stored user vectors, stored as matrix text lines."""
-    out = JobOutput(spark, "build_cooccurrence")
+    out = JobOutput(spark, "build_cooccurrence", folder)
     cooc = out.table("cooc", item_cooccurrence(stored_p(spark, folder)))
     lines, rejected = layouts.cooccurrence_lines(cooc)
     out.text("text", lines, in_order=True)
     out.report("rejected_cells", rejected)
-    return out.done(cooc)
+    return cooc
 
 
 MATRIX_FROM_VECTORS_SQL = _with(STORED_P_CTE) + """
@@ -196,12 +196,12 @@ FROM sp a JOIN sp b USING (user_id) GROUP BY 1, 2"""
 
 def stored_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Stage 4 job: stored P times stored C, one partial score per user, source and target."""
-    out = JobOutput(spark, "build_contributions")
+    out = JobOutput(spark, "build_contributions", folder)
     parts = out.table("contributions", score_contributions(stored_p(spark, folder), stored_c(spark, folder)))
     lines, rejected = layouts.score_lines(parts, "partial")
     out.text("text", lines)
     out.report("rejected_rows", rejected)
-    return out.done(parts)
+    return parts
 
 
 STORED_CONTRIBUTIONS_SQL = _with(STORED_P_CTE, STORED_C_CTE) + """
@@ -211,14 +211,14 @@ FROM sp JOIN sc ON sp.item_id = sc.item_a"""
 
 def summed_stored_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Stage 5 job: stored partial scores summed per user and item, stored as text."""
-    out = JobOutput(spark, "sum_saved_contributions")
+    out = JobOutput(spark, "sum_saved_contributions", folder)
     rows = stored_score_rows(spark, folder).select("user_id", "item_id", F.col("score").alias("partial"))
     summed = out.table("scores", rows.groupBy("user_id", "item_id")
                        .agg(F.sum("partial").cast("double").alias("score")))
     lines, rejected = layouts.score_lines(summed)
     out.text("text", lines)
     out.report("rejected_rows", rejected)
-    return out.done(summed)
+    return summed
 
 
 SUMMED_STORED_CONTRIBUTIONS_SQL = _with(SCORE_ROWS_CTE) + """
@@ -227,12 +227,12 @@ SELECT user_id, item_id, CAST(sum(score) AS DOUBLE) AS score FROM ss GROUP BY 1,
 
 def ranked_stored_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking stage alone: each user's ten best stored candidates, stored as list lines."""
-    out = JobOutput(spark, "rank_saved_scores")
+    out = JobOutput(spark, "rank_saved_scores", folder)
     ranked = out.table("ranked", rank_items(stored_score_rows(spark, folder), k=10))
     lines, rejected = layouts.recommendation_lines(ranked)
     out.text("lists", lines)
     out.report("rejected_users", rejected)
-    return out.done(ranked)
+    return ranked
 
 
 RANKED_STORED_SCORES_SQL = _with(SCORE_ROWS_CTE) + """
@@ -247,7 +247,7 @@ def scores_from_model(spark: SparkSession, folder: str, keep_contributions: bool
     Partial scores are stored too only with ``keep_contributions``; otherwise the
     join feeds the sum directly and they never reach storage.
     """
-    out = JobOutput(spark, "model_to_scores")
+    out = JobOutput(spark, "model_to_scores", folder)
     parts = score_contributions(stored_p(spark, folder), stored_c(spark, folder))
     if keep_contributions:
         parts = out.table("contributions", parts)
@@ -255,7 +255,7 @@ def scores_from_model(spark: SparkSession, folder: str, keep_contributions: bool
     lines, rejected = layouts.score_lines(summed)
     out.text("text", lines)
     out.report("rejected_rows", rejected)
-    return out.done(summed)
+    return summed
 
 
 SCORES_FROM_MODEL_SQL = _with(STORED_P_CTE, STORED_C_CTE) + """
@@ -320,7 +320,7 @@ def refreshed_top_items(spark: SparkSession, folder: str) -> DataFrame:
     store = store_for(spark, "refresh_recommend", vectors, log)
     store.initialise(stored_preferences(vectors))
     merged = store.merge(log)
-    out = JobOutput(spark, "refresh_recommend")
+    out = JobOutput(spark, "refresh_recommend", folder)
     vec_lines, rejected_users = layouts.user_vector_lines(merged)
     out.text("vectors_text", vec_lines)
     out.report("rejected_vector_users", rejected_users)
@@ -332,7 +332,7 @@ def refreshed_top_items(spark: SparkSession, folder: str) -> DataFrame:
     lists, rejected_list_users = layouts.recommendation_lines(ranked)
     out.text("lists", lists)
     out.report("rejected_list_users", rejected_list_users)
-    return out.done(ranked)
+    return ranked
 
 
 REFRESHED_TOP_ITEMS_SQL = _with(STORED_P_CTE, LOG_BODY, PARSED, log_prefs(), _MERGED_P) + """,

@@ -16,13 +16,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Steps that several branches read are checkpointed; drop the files with their last user.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming deduplication keeps every action seen; RocksDB keeps that state on
     # local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
-OUTPUT_ROOT_CONF = "itemsift.output.root"
+OUTPUT_ROOT_CONF = "spark.itemsift.output.root"
 
 
 def build_session(master: str | None = None, app_name: str = "itemsift",
@@ -69,7 +71,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Root folder under which the named jobs store their outputs.
 
-    ``itemsift.output.root`` wins when set; otherwise a folder beside the checkpoints.
+    ``spark.itemsift.output.root`` wins when set; otherwise a folder beside the checkpoints.
     """
     configured = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if configured:

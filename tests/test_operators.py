@@ -208,7 +208,7 @@ def test_headers_found_below_the_probe(spark):
     rows = [("a", 1, ""), ("a", 2, " "), ("a", 3, "\t"), ("a", 4, "hdr"), ("a", 5, "i1,u1,click"),
             ("b", 1, "hdr"), ("b", 2, "i2,u2,cart"), ("c", 1, ""), ("c", 2, "  ")]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-    got = sorted(tuple(r) for r in file_headers(df, probe_lines=2).collect())
+    got = sorted(tuple(r) for r in file_headers(df).collect())
     assert got == [("a", 4), ("b", 1)]
 
 
