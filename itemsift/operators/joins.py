@@ -54,7 +54,10 @@ def by_user(prefs: DataFrame) -> DataFrame:
     ``C`` is broadcast the partial scores, their sum per user and item, and the
     per-user ranking all stay in the user's partition: no further exchange.
     """
-    return reuse(prefs.repartition("user_id"))
+    # With a stated number, adaptive execution leaves the partitions apart: P is small, but
+    # the partial scores made from each partition are many.
+    parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reuse(prefs.repartition(parts, "user_id"))
 
 
 def reuse(df: DataFrame) -> DataFrame:
