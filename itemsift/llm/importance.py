@@ -14,10 +14,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemsift.llm.storage import stored
+from itemsift.llm.storage import stored, table
 from itemsift.llm.toxicity import labelled_texts
 
 NGRAM = 4
@@ -101,21 +101,34 @@ def kth_largest(rows: DataFrame, value: str, k: int, bins: int = 1_000) -> float
     return low
 
 
-def resample(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """The rows of ``docs`` that are drawn, with the columns they came with.
+def drawn(docs: DataFrame, labels: DataFrame, keep: list[str], max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """The documents that are drawn: the columns ``keep`` of ``docs`` as a struct ``row``,
+    and ``importance``, the logarithm of their importance.
 
     The target model learns from texts whose ``quality`` in ``labels`` is 1; without
-    any, all rows stay. Null and very short texts have importance 1 and count as
-    explained equally well; the noise decides on them as on any other.
+    any, all rows stay. Null and very short texts have importance 1 (logarithm 0) and
+    count as explained equally well; the noise decides on them as on any other.
     """
+    row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
     good = labelled_texts(docs, labels.where("quality = 1"), "quality", max_labelled)
     target = ngram_totals(good)
     if not target.sum():
-        return docs
+        return docs.select(row, F.lit(0.0).alias("importance"))
     ratios = log_ratios(target, ngram_totals(docs))
     chance = (F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) + 0.5) / float(1 << 30)
-    scored = stored(docs.select(F.struct("*").alias("row"), log_importance(ratios).alias("importance"),
-                                (-F.log(-F.log(chance))).alias("noise"))
+    scored = stored(docs.select(row, log_importance(ratios).alias("importance"), (-F.log(-F.log(chance))).alias("noise"))
                     .withColumn("key", F.col("importance") + F.col("noise")), "scored")
     k = scored.where(F.col("importance") >= -EVEN).count()
-    return scored.where(F.col("key") >= kth_largest(scored, "key", k)).select("row.*") if k else docs.limit(0)
+    least = kth_largest(scored, "key", k) if k else float("inf")
+    return scored.where(F.col("key") >= least).select("row", "importance")
+
+
+def resample(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """The rows of ``docs`` that are drawn, with the columns they came with."""
+    return drawn(docs, labels, docs.columns, max_labelled).select("row.*")
+
+
+def selected_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id`` and ``importance`` of the documents that read like those labelled good."""
+    docs = table(spark, folder, "documents")
+    return drawn(docs, table(spark, folder, "labels"), ["doc_id"]).select("row.doc_id", "importance")
