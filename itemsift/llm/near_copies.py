@@ -7,8 +7,9 @@ first half alone and carry all second halves along, so the tables are never writ
 out. Documents that share a table's key form families. The full shingle sets of a
 family's members are then compared, exactly, and the links found give the groups.
 
-Very large families are split by set size (two sets that differ much in size can't be
-similar) and then into blocks that meet in pairs, so no task holds a whole family.
+Very large families are compared in blocks, so no task holds a whole family. Each block
+also holds the same few documents of its family, which join true copies across blocks;
+only documents that stay outside then meet the rest of the family.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from itemsift.llm.components import connected, roots
@@ -28,8 +30,10 @@ from itemsift.llm.storage import stored, table
 # Half keys in each collection and hashes in each. Two sets with a similarity of 0.8
 # meet in at least one of HALVES ** 2 tables with a chance above 0.998.
 HALVES, HASHES = 18, 5
-# Members of a family compared in one task.
-BLOCK = 1_500
+# Members of a family compared in one task, and the shingles in their sets.
+BLOCK, BLOCK_SHINGLES = 1_500, 5_000_000
+# The part of a block that its family's leads fill.
+LEADS = 0.1
 _RNG = np.random.default_rng(20)
 _FACTORS = _RNG.integers(0, 2**31, 2 * HALVES * HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 # Shingles hashed at a time, so that all their values stay in a core's cache.
@@ -133,7 +137,8 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
     aggregation joins, so groups of any size need only a batch of memory.
     """
     rows = sketches.select("doc_id", "seconds", F.explode("firsts").alias("first"))
-    rows = rows.repartition("first").sortWithinPartitions("first", "doc_id")
+    # Ranges over both columns split a half key that many documents have.
+    rows = rows.repartitionByRange("first", "doc_id").sortWithinPartitions("first", "doc_id")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,32 +209,72 @@ def similar_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return roots(n, a, b)
 
 
-def verified_links(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between similar documents of each family, found on whole sets.
-
-    ``members`` holds ``doc_id, text, n_shingles, family, members``. The result joins
-    all linked documents of a task by as few links as do.
-    """
-    # Sets whose sizes lie more than one band apart can't be similar enough.
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9).cast("int")
-    large = F.col("members") > BLOCK
-    blocks = F.when(large, F.ceil(F.col("members") / BLOCK)).otherwise(F.lit(1)).cast("int")
-    mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    # A document of a large family meets its own band and the next one, and of each all
-    # blocks: as one side of some pairs of blocks, as the other side of the rest.
-    placed = members.withColumn("blocks", blocks).withColumn("mine", mine).withColumn(
-        "low", F.explode(F.when(large, F.array(band, band - 1)).otherwise(F.array(F.lit(0)))))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    grouped = placed.select("doc_id", "text", "family", "low", F.least("mine", "other").alias("x"),
-                            F.greatest("mine", "other").alias("y"))
+def _compared(groups: GroupedData, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the similar documents of each group, as few as do. Groups
+    without a row marked ``open`` have nothing left to find."""
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group["doc_id"].to_numpy()
-        root = similar_rows([shingle_set(t.as_py(), words) for t in group["text"]], percent)
+        if not pc.any(group["open"]).as_py():
+            ids = ids[:0]
+        root = similar_rows([shingle_set(t.as_py(), words) for t in group["text"]], percent) if len(ids) > 1 else ids * 0
         rows = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"a": ids[rows], "b": ids[root[rows]]})
 
-    return grouped.groupBy("family", "low", "x", "y").applyInArrow(compare, "a long, b long")
+    return groups.applyInArrow(compare, "a long, b long")
+
+
+def _own_block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+
+def _all_blocks(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
+def verified_links(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join all similar documents of each family, found on whole sets.
+
+    ``members`` holds ``doc_id, text, n_shingles, family, members, load``: the family's
+    number of documents and how many blocks they fill. Each block is compared within itself and with the family's
+    leads, a few documents that all its blocks hold. In a family of true copies that
+    joins nearly all rows, at a cost that grows with the family and not with its square.
+    What stays outside a family's main component then meets the whole family.
+    """
+    blocks = F.ceil("load").cast("int")
+    leads = F.pmod(F.xxhash64("doc_id", F.lit("lead")), F.lit(1 << 20)) * F.col("load") < LEADS * (1 << 20)
+    first = members.select("doc_id", "text", "family", F.lit(True).alias("open"), F.explode(
+        F.when(leads, _all_blocks(blocks)).otherwise(F.array(_own_block(blocks)))).alias("block"))
+    links = stored(_compared(first.groupBy("family", "block"), words, percent), "links")
+    large = members.where("load > 1")
+    outside = stored(_outside(large.select("doc_id", "family", "load"), links), "outside")
+    if outside.isEmpty():
+        return links
+    rests = outside.groupBy("family").agg(F.count(F.lit(1)).alias("rests"))
+    every = large.join(rests, "family").join(outside.select("doc_id", F.lit(True).alias("open")), "doc_id", "left")
+    # Sets whose sizes lie more than one band apart can't be similar enough, so a document
+    # meets its own band and the next one.
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9).cast("int")
+    # No more blocks of rests than of members: a rest is as large as any member.
+    rest_blocks = F.least(blocks, F.ceil(F.col("load") * F.col("rests") / F.col("members") + 1)).cast("int")
+    as_member = F.transform(_all_blocks(rest_blocks), lambda x: F.struct(x.alias("x"), _own_block(blocks).alias("y")))
+    as_rest = F.transform(_all_blocks(blocks), lambda y: F.struct(_own_block(rest_blocks).alias("x"), y.alias("y")))
+    placed = every.withColumn("low", F.explode(F.array(band, band - 1))).select(
+        "doc_id", "text", "family", "low", F.coalesce("open", F.lit(False)).alias("open"),
+        F.explode(F.when(F.col("open"), F.array_union(as_member, as_rest)).otherwise(as_member)).alias("at"))
+    return links.union(_compared(placed.groupBy("family", "low", "at.x", "at.y"), words, percent))
+
+
+def _outside(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``doc_id, family`` that the links don't join to most of their family."""
+    if members.isEmpty():
+        return members.select("doc_id", "family")
+    groups = connected(links)
+    placed = stored(members.join(groups, members["doc_id"] == groups["id"], "left").select(
+        "doc_id", "family", F.coalesce("root", "doc_id").alias("part")), "parts")
+    sizes = placed.groupBy("family", "part").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("family").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    return placed.join(main, "family").where("part != main").select("doc_id", "family")
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -249,9 +294,12 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     one = stored(one.where("set_id is not null"), "distinct")
     candidates = candidate_links(one.select(F.col("same").alias("doc_id"), "keys.*"))
     family = stored(connected(candidates), "families")
-    counts = family.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
-    sized = family.join(counts, "root").join(one.select(F.col("same").alias("id"), "n_shingles"), "id").select(
-        F.col("id").alias("doc_id"), "n_shingles", F.col("root").alias("family"), "members")
+    sized = family.join(one.select(F.col("same").alias("id"), "n_shingles"), "id").select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("root").alias("family"))
+    members = F.count(F.lit(1))
+    loads = sized.groupBy("family").agg(members.alias("members"), F.greatest(
+        members / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES).alias("load"))
+    sized = stored(sized.join(loads, "family"), "sized")
     links = verified_links(known.join(sized, "doc_id"), words, percent)
     groups = stored(connected(stored(links, "links")), "groups")
     equal = described.join(one.select("set_id", "same"), "set_id", "left")
