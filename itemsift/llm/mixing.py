@@ -162,5 +162,5 @@ def mixed(docs: DataFrame) -> DataFrame:
     plan = plan_mix(sizes)
     joined = docs.alias("d").join(plan.alias("m"), F.expr("d.source <=> m.source"))
     copies = copies_taken(F.col("d.doc_id"), words_in(F.col("d.text")))
-    return (joined.select(F.struct("d.*").alias("row"), copies.alias("copies")).where("copies > 0")
-            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
+    # An empty array drops its row. A filter on the copies would count all words once more.
+    return joined.select(F.struct("d.*").alias("row"), F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
