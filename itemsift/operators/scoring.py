@@ -74,3 +74,16 @@ def fanout_by_item(prefs: DataFrame, cooc: DataFrame) -> DataFrame:
             .select("item_id", "users",
                     F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"))
             .withColumn("contributions", F.col("users") * F.col("neighbours")))
+
+
+def explain_scores(ranked: DataFrame, prefs: DataFrame, cooc: DataFrame) -> DataFrame:
+    """Per recommended item, the user's own items that led to it: ``user_id, rank,
+    item_id, source_item, partial``, where ``partial`` is ``pref * cooc``.
+
+    Only the few ranked rows of a user meet the user's items, and both items of a pair
+    are the key of the join with ``C``, so a popular item alone makes no hot key.
+    """
+    held = prefs.select("user_id", F.col("item_id").alias("source_item"), "pref")
+    cells = cooc.select(F.col("item_a").alias("source_item"), F.col("item_b").alias("item_id"), "cooc")
+    return (ranked.select("user_id", "rank", "item_id").join(held, "user_id").join(cells, ["source_item", "item_id"])
+            .select("user_id", "rank", "item_id", "source_item", (F.col("pref") * F.col("cooc")).alias("partial")))

@@ -23,7 +23,7 @@ from itemsift.operators.cleaning import (
 )
 from itemsift.operators.cooccurrence import item_cooccurrence, item_pairs, similar_items, similar_items_cosine
 from itemsift.operators.interactions import parse_interactions, weighted_interactions
-from itemsift.operators.joins import by_user
+from itemsift.operators.joins import by_user, reuse
 from itemsift.operators.preferences import (
     item_audience,
     preferences_from_cleaned,
@@ -32,7 +32,7 @@ from itemsift.operators.preferences import (
     user_vectors,
 )
 from itemsift.operators.ranking import popular_items, rank_items, recommendation_lists, sorted_positions
-from itemsift.operators.scoring import fanout_by_item, score_contributions, score_items
+from itemsift.operators.scoring import explain_scores, fanout_by_item, score_contributions, score_items
 from itemsift.plans.outputs import JobOutput, load
 from itemsift.plans.recommend import recommend, recommend_capped_fanout, recommend_from_prefs
 from itemsift.plans.sql_parts import (
@@ -456,6 +456,19 @@ SELECT user_id || chr(9) || string_agg(item_id || ':' || (""" + java_double_sql(
 FROM top WHERE user_id NOT IN (SELECT user_id FROM bad) GROUP BY user_id"""
 
 
+def explained_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each of a user's ten best items is there: what each own item adds to its score."""
+    prefs = by_user(log_preferences(spark, folder))
+    cooc = reuse(item_cooccurrence(prefs))
+    return explain_scores(rank_items(score_items(prefs, cooc), 10), prefs, cooc)
+
+
+EXPLAINED_ITEMS_SQL = LOG_TO_R + """,
+top AS (""" + top_k_from("r", 10) + """)
+SELECT t.user_id, t.rank, t.item_id, p.item_id AS source_item, CAST(p.pref * c.cooc AS BIGINT) AS partial
+FROM top t JOIN p ON p.user_id = t.user_id JOIN c ON c.item_a = p.item_id AND c.item_b = t.item_id"""
+
+
 # ---------------------------------------------------------------------------
 # Reports for planning and validation
 

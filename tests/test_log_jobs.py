@@ -42,6 +42,7 @@ CASES = [
     (J.top_items_min_support, J.TOP_ITEMS_MIN_SUPPORT_SQL),
     (J.top_items_capped, J.TOP_ITEMS_CAPPED_SQL),
     (J.list_text, J.LIST_TEXT_SQL),
+    (J.explained_items, J.EXPLAINED_ITEMS_SQL),
     (J.audience, J.AUDIENCE_SQL),
     (J.popular, J.POPULAR_SQL),
     (J.profile_sizes, J.PROFILE_SIZES_SQL),
