@@ -514,6 +514,25 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS items, CAST(sum(pref) AS BIGINT) AS
 FROM p GROUP BY user_id"""
 
 
+def pair_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Users by the pair rows they cause, hottest first, with their share of all pair rows:
+    shows how to size the blocks of the self-join."""
+    sizes = reuse(user_profile_sizes(log_preferences(spark, folder)).drop("total_pref"))
+    total = sizes.agg(F.sum("pair_rows")).first()[0]
+    hottest_first = F.struct((-F.col("pair_rows")).alias("rows"), "user_id")
+    placed = sorted_positions(sizes.withColumn("place", hottest_first), "place", "rank")
+    share = F.col("pair_rows") / F.lit(total).cast("double")
+    return placed.select("rank", "user_id", "items", "pair_rows", share.alias("share"))
+
+
+PAIR_SKEW_SQL = LOG_TO_P + """,
+sizes AS (SELECT user_id, CAST(count(*) AS BIGINT) AS items, CAST(count(*) * count(*) AS BIGINT) AS pair_rows
+          FROM p GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY pair_rows DESC, user_id) AS BIGINT) AS rank, user_id, items, pair_rows,
+       CAST(pair_rows AS DOUBLE) / CAST(sum(pair_rows) OVER () AS DOUBLE) AS share
+FROM sizes"""
+
+
 def item_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Per item: users, neighbours and the partial-score rows it causes."""
     prefs = by_user(log_preferences(spark, folder))

@@ -46,6 +46,7 @@ CASES = [
     (J.audience, J.AUDIENCE_SQL),
     (J.popular, J.POPULAR_SQL),
     (J.profile_sizes, J.PROFILE_SIZES_SQL),
+    (J.pair_skew, J.PAIR_SKEW_SQL),
     (J.item_fanout, J.ITEM_FANOUT_SQL),
     (J.segment_top_items, J.SEGMENT_TOP_ITEMS_SQL),
 ]
