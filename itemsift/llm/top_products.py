@@ -34,16 +34,22 @@ def whole_components(vector: Column, scale: int = 64) -> Column:
 
 
 def best_products(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int):
-    """For each query the places of its ``k`` best ``rows`` and their scores.
+    """For each query its ``k`` best ``ids`` and their scores.
 
-    ``own`` marks rows that are the query itself (queries x rows) and take no part.
-    Ties go to the smaller of ``ids``, so ``rows`` must come in their order.
+    ``rows`` come in the order of their ``ids``; an ID with several rows counts with its
+    best. ``own`` marks rows that are the query itself (queries x rows) and take no part.
+    Ties go to the smaller ID.
     """
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+
+    def best_of_ids(scores: np.ndarray) -> np.ndarray:
+        return scores if len(starts) == len(ids) else np.maximum.reduceat(scores, starts, axis=1)
+
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)
     ordered = np.sort(rows, axis=0)
     least, most = ordered[0], ordered[-1]
     left = ~own
-    k_th = min(k, len(rows))
+    k_th = len(starts) - min(k, len(starts))
     for depth in DEPTHS:
         read = int(len(rows) * depth)
         if read <= k or len(rows) - read < 1:
@@ -53,7 +59,7 @@ def best_products(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, ids: n
         upper = up @ np.maximum(rows, high).T + down @ np.minimum(rows, low).T
         lower = up @ np.where(rows >= high, rows, least).T + down @ np.where(rows <= low, rows, most).T
         lower[~left] = -np.inf
-        bar = np.partition(lower, len(rows) - k_th, axis=1)[:, len(rows) - k_th]
+        bar = np.partition(best_of_ids(lower), k_th, axis=1)[:, k_th]
         left &= upper >= bar[:, None]
         if left.sum() <= 4 * k * len(queries):
             break
@@ -63,13 +69,14 @@ def best_products(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, ids: n
         scores[q, r] = np.einsum("ij,ij->i", queries[q], rows[r])
     else:
         scores = np.where(left, queries @ rows.T, -np.inf)
-    bar = np.partition(scores, len(rows) - k_th, axis=1)[:, len(rows) - k_th]
+    scores = best_of_ids(scores)
+    bar = np.partition(scores, k_th, axis=1)[:, k_th]
     q, r = np.nonzero((scores >= bar[:, None]) & np.isfinite(scores))
     s = scores[q, r]
-    order = np.lexsort((ids[r], -s, q))
+    order = np.lexsort((r, -s, q))
     q, r, s = q[order], r[order], s[order]
     place = np.arange(len(q)) - np.searchsorted(q, q)
-    return q[place < k], r[place < k], s[place < k]
+    return q[place < k], ids[starts[r[place < k]]], s[place < k]
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -90,7 +97,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     the smaller ``vec_id``. If an ID has several rows, its best answer counts once.
     """
     rows = stored(vectors.where("vec_id is not null and components is not null")
-                  .select("vec_id", "components", is_query.alias("is_query")), "vectors")
+                  .select("vec_id", "components", is_query.alias("is_query"))
+                  .groupBy("vec_id", "components").agg(F.max("is_query").alias("is_query")), "vectors")
     n, n_queries = rows.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
     blocks, query_blocks = -(-max(n, 1) // CANDIDATE_BLOCK), -(-max(n_queries, 1) // QUERY_BLOCK)
 
@@ -115,10 +123,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
         places = places[np.argsort(ids[places], kind="stable")]
         query_ids, row_ids = ids[asks], ids[places]
         if len(query_ids) and len(row_ids):
-            q, r, s = best_products(values[asks], values[places], query_ids[:, None] == row_ids, row_ids, k)
+            q, found, s = best_products(values[asks], values[places], query_ids[:, None] == row_ids, row_ids, k)
         else:
-            q = r = s = np.empty(0, np.int64)
-        return pa.table({"query_id": query_ids[q], "vec_id": row_ids[r], "score": s.astype(np.int64)})
+            q = found = s = np.empty(0, np.int64)
+        return pa.table({"query_id": query_ids[q], "vec_id": found, "score": s.astype(np.int64)})
 
     found = (every.unionByName(asking).groupBy("block", "query_block")
              .applyInArrow(search, "query_id long, vec_id long, score long"))

@@ -125,6 +125,22 @@ def test_top_products_equal_brute_force(spark, monkeypatch, block):
     assert top_products.top_products(whole.limit(0), whole["vec_id"] % 10 == 0).count() == 0
 
 
+@pytest.mark.parametrize("block", [8_192, 60])
+def test_repeated_vectors_take_one_place(spark, monkeypatch, block):
+    monkeypatch.setattr(top_products, "CANDIDATE_BLOCK", block)
+    rng = np.random.default_rng(12)
+    vectors = rng.integers(-5, 6, (150, 2, 8)).tolist()
+    # Each ID has one vector three times and another one once.
+    rows = [(i, v) for i, (a, b) in enumerate(vectors) for v in (a, a, a, b)]
+    docs = spark.createDataFrame(rows, "vec_id long, components array<long>")
+    got = [tuple(r) for r in top_products.top_products(docs, docs["vec_id"] % 10 == 0, 7).collect()]
+    want = []
+    for q in range(0, 150, 10):
+        best = sorted((-int((np.array(vectors[q]) @ np.array(vectors[i]).T).max()), i) for i in range(150) if i != q)[:7]
+        want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    assert sorted(got) == want
+
+
 def test_tokens_equal_the_public_library(spark, odd_docs):
     codec = byte_pairs.default_codec()
     public = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
