@@ -6,6 +6,9 @@ article or boilerplate; these costs are its capacities to the two ends of a flow
 network. Blocks that follow each other, and blocks of the same element, are tied by
 edges, so that one odd block goes with its surroundings. The blocks on the article's
 side of a minimum cut, in page order, are the text.
+
+A form or a name like "with-sidebar" may also wrap the whole page, article included.
+Where nearly all running text lies inside, it is no evidence against that text.
 """
 
 from __future__ import annotations
@@ -42,6 +45,10 @@ comments consent cookie cookies copyright disqus footer form gdpr header login m
 newsletter notice notices notification pager pagination popup promo promoted promotion recommended related replies
 reply reviews search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget""".split())
 NAMED_GOOD, NAMED_BAD = 6, -40
+# Elements that some pages wrap around everything.
+WRAPPERS = {"form", "fieldset"}
+# Running text left outside a wrapper, at most, as a part of what it holds.
+LEFT_OUTSIDE = 0.1
 LINKS, WORDY = -10, 3
 NEXT_TO, SAME_ELEMENT = 2, 2
 
@@ -53,27 +60,81 @@ class Block:
     parent: int
 
 
-def _named(attributes: str) -> int:
-    names = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    if names & BAD_NAMES:
-        return NAMED_BAD
-    return NAMED_GOOD if names & GOOD_NAMES else 0
+@dataclass
+class Element:
+    """An open tag's evidence by itself; ``running`` is the length of the running text
+    directly in it, later of all text in it."""
+
+    tag: str
+    parent: int
+    good_name: bool = False
+    bad_name: bool = False
+    running: int = 0
+
+    @property
+    def against(self) -> bool:
+        return self.bad_name or ELEMENTS.get(self.tag, 0) < 0
+
+
+def _names(attributes: str) -> set[str]:
+    return {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+
+
+def _evidence(elements: list[Element]) -> list[int]:
+    """The evidence of each element and all around it. Parents come before their children."""
+    n = len(elements)
+    free = [e.running for e in elements]  # running text with nothing against it inside the element
+    promising = [e.tag in ("article", "main", "h1") or e.good_name for e in elements]
+    may_wrap = [False] * n
+    for k in range(n - 1, 0, -1):
+        e = elements[k]
+        if e.against:
+            may_wrap[k] = e.running > 0 and promising[k] and (ELEMENTS.get(e.tag, 0) >= 0 or e.tag in WRAPPERS)
+        else:
+            free[e.parent] += free[k]
+        elements[e.parent].running += e.running
+        promising[e.parent] |= promising[k]
+
+    # Among the possible wrappers beside each other, only the one with the most text counts.
+    largest: dict[int, int] = {}
+    inside = [0] * n  # the nearest possible wrapper around the element
+    for k, e in enumerate(elements[1:], 1):
+        inside[k] = e.parent if may_wrap[e.parent] else inside[e.parent]
+        if may_wrap[k]:
+            largest[inside[k]] = max(e.running, largest.get(inside[k], 0))
+
+    out, outside = [0] * n, [0] * n
+    for k, e in enumerate(elements[1:], 1):
+        up = e.parent
+        outside[k] = outside[up] + free[up] - (0 if e.against else free[k])
+        around, own = out[up], ELEMENTS.get(e.tag, 0)
+        if e.tag == "header" and around > 0:  # a header inside an article holds the article's own title
+            own = 0
+        named = NAMED_BAD if e.bad_name else NAMED_GOOD if e.good_name else 0
+        if may_wrap[k] and outside[k] <= LEFT_OUTSIDE * e.running and e.running == largest[inside[k]]:
+            own, named = max(0, own), NAMED_GOOD if e.good_name else 0
+        out[k] = around + own + named
+    return out
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order, each with its evidence and the element it lies in."""
     blocks: list[Block] = []
-    stack = [("", 0, 0)]  # tag, evidence so far, number of the element
+    elements = [Element("", 0)]
+    within: list[int] = []  # the element of each block
+    stack = [("", 0, 0)]  # tag, number of the element, number of the element whose blocks belong together
     parts: list[str] = []
-    state = {"elements": 0, "linked": 0, "in_link": False}
+    state = {"linked": 0, "in_link": False}
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, evidence, parent = stack[-1]
+            _, element, parent = stack[-1]
             share = min(1.0, state["linked"] / len(text))
-            evidence += round(LINKS * share) + (WORDY if text.count(" ") >= 8 and share < 0.3 else 0)
-            blocks.append(Block(text, evidence, parent))
+            wordy = text.count(" ") >= 8 and share < 0.3
+            elements[element].running += len(text) * wordy
+            within.append(element)
+            blocks.append(Block(text, round(LINKS * share) + WORDY * wordy, parent))
         parts.clear()
         state["linked"] = 0
 
@@ -104,14 +165,15 @@ def blocks_of(page: str) -> list[Block]:
             elif tag not in VOID:
                 if stack[-1][0] == "p":  # a new block ends an open paragraph
                     stack.pop()
-                state["elements"] += 1
-                # A header inside an article holds the article's own title.
-                own = 0 if tag == "header" and stack[-1][1] > 0 else ELEMENTS.get(tag, 0)
-                named = 0 if tag in ("html", "body") else _named(found[3])
-                own_element = stack[-1][2] if tag in ("p", "li") else state["elements"]
-                stack.append((tag, stack[-1][1] + own + named, own_element))
+                names = set() if tag in ("html", "body") else _names(found[3])
+                elements.append(Element(tag, stack[-1][1], bool(names & GOOD_NAMES), bool(names & BAD_NAMES)))
+                number = len(elements) - 1
+                stack.append((tag, number, stack[-1][2] if tag in ("p", "li") else number))
     add(page[at:])
     end_block()
+    evidence = _evidence(elements)
+    for block, element in zip(blocks, within, strict=True):
+        block.evidence += evidence[element]
     return blocks
 
 

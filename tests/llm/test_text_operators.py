@@ -91,6 +91,18 @@ def test_main_text_is_the_article_only():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<div class="content with-sidebar"><article>', "</article>"), ('<article class="post reviews">', "</article>"),
+    ('<form action="/"><div class="content">', "</div>"), ('<form><div class="with-sidebar"><main>', "</main>")])
+def test_wrappers_of_the_whole_page_do_not_hide_the_article(before, after):
+    said = "The river rose again last night and took the old bridge with it."
+    page = f"""<body><nav><a href=/>Home</a></nav>{before}<h1>News</h1><p>{said}<p>{said}{after}
+<div class="comments"><p>I, a reader, have much to say about this article and say it.</p></div>
+<aside><article>Another story that has a few more words than one would think.</article></aside></div></form>
+<footer>All of this belongs to us and to nobody else in the world.</footer>"""
+    assert main_text.main_text(page) == f"News\n{said}\n{said}"
+
+
 def test_cut_is_the_cheapest():
     rng = random.Random(5)
     for _ in range(200):
