@@ -32,6 +32,8 @@ NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 # Elements whose content is not text of the page.
 UNSEEN = {"script", "style", "title", "noscript", "template", "svg", "textarea", "iframe", "object", "math",
           "canvas", "audio", "video"}
+# Of these, the ones that a slash at the end of the tag closes.
+SELF_CLOSING = {"svg", "math"}
 BLOCKS = set("""address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre search
 section select summary table tbody td tfoot th thead tr ul""".split())
@@ -144,14 +146,22 @@ def blocks_of(page: str) -> list[Block]:
             if state["in_link"]:
                 state["linked"] += len(text.strip())
 
+    endless: set[str] = set()  # unseen elements with no end tag in the rest of the page
     at = 0
     while found := MARKUP.search(page, at):
         add(page[at:found.start()])
         at = found.end()
         closing, tag = found[1], (found[2] or "").lower()
         if tag in UNSEEN and not closing:
+            if tag in endless or tag in SELF_CLOSING and found[3].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            if end:
+                at = end.end()
+            elif tag in ("script", "style"):
+                at = len(page)
+            else:
+                endless.add(tag)
         elif tag == "a":
             state["in_link"] = not closing
         elif tag == "br":

@@ -103,6 +103,16 @@ def test_wrappers_of_the_whole_page_do_not_hide_the_article(before, after):
     assert main_text.main_text(page) == f"News\n{said}\n{said}"
 
 
+@pytest.mark.parametrize("icon", ['<svg class="icon" />', "<svg/>", "<math/>", "<svg><path d='M0 0'/>", "<object data=a>",
+                                  "<svg/><svg><text>unseen</text></svg>"])
+def test_icons_do_not_swallow_the_text_after_them(icon):
+    said = "The river rose again last night and took the old bridge with it."
+    page = f"<article><h1>{icon}News</h1><p>{said}</p></article><footer><svg/>Us</footer>"
+    assert main_text.main_text(page) == f"News\n{said}"
+    later = f"<article><h1><svg/>News</h1><p>{said}</p><svg><text>unseen</text></svg></article>"
+    assert main_text.main_text(later) == f"News\n{said}"
+
+
 def test_cut_is_the_cheapest():
     rng = random.Random(5)
     for _ in range(200):
