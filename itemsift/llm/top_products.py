@@ -23,7 +23,9 @@ from itemsift.llm.storage import stored, table
 CANDIDATE_BLOCK = 8_192
 QUERY_BLOCK = 1_024
 # How much of each list is read before the bounds are compared, round by round.
-DEPTHS = (0.5, 0.8)
+DEPTHS = (0.5, 0.8, 0.9, 0.95, 0.98, 0.99)
+# Pairs of query and candidate whose scores are resolved together; bounds memory only.
+PAIRS_AT_ONCE = 1 << 17
 
 
 def whole_components(vector: Column, scale: int = 64) -> Column:
@@ -63,12 +65,11 @@ def best_products(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, ids: n
         left &= upper >= bar[:, None]
         if left.sum() <= 4 * k * len(queries):
             break
-    if left.mean() < 0.02:
-        q, r = np.nonzero(left)
-        scores = np.full(left.shape, -np.inf, queries.dtype)
-        scores[q, r] = np.einsum("ij,ij->i", queries[q], rows[r])
-    else:
-        scores = np.where(left, queries @ rows.T, -np.inf)
+    scores = np.full(left.shape, -np.inf, queries.dtype)
+    q, r = np.nonzero(left)
+    for at in range(0, len(q), PAIRS_AT_ONCE):
+        some = slice(at, at + PAIRS_AT_ONCE)
+        scores[q[some], r[some]] = np.einsum("ij,ij->i", queries[q[some]], rows[r[some]])
     scores = best_of_ids(scores)
     bar = np.partition(scores, k_th, axis=1)[:, k_th]
     q, r = np.nonzero((scores >= bar[:, None]) & np.isfinite(scores))

@@ -163,6 +163,20 @@ def test_repeated_vectors_take_one_place(spark, monkeypatch, block):
     assert sorted(got) == want
 
 
+def test_only_candidates_within_the_bounds_are_scored(monkeypatch):
+    rng = np.random.default_rng(13)
+    rows = np.floor(rng.normal(0, 8, (2000, 64)))
+    queries, ids, scored = rows[:50], np.arange(2000), []
+    einsum = np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, a, b: scored.append(len(a)) or einsum(how, a, b))
+    q, found, s = top_products.best_products(queries, rows, np.arange(50)[:, None] == ids, ids, 20)
+    assert 0 < sum(scored) < 0.1 * 50 * 2000
+    products = queries @ rows.T
+    products[np.arange(50), np.arange(50)] = -np.inf
+    want = np.argsort(-products, axis=1, kind="stable")[:, :20]
+    assert np.array_equal(found.reshape(50, 20), want) and np.array_equal(s, products[q, found])
+
+
 def test_tokens_equal_the_public_library(spark, odd_docs):
     codec = byte_pairs.default_codec()
     public = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
