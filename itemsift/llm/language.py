@@ -84,13 +84,14 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE,
                    max_docs: int = MAX_DOCS_PER_LANGUAGE) -> Profiles:
     """Learn from the columns ``text`` and ``lang`` of ``docs``; rows with a null in
     either are left out. ``max_docs`` bounds the documents read of each language:
-    they are chosen by a hash of their text, so a rerun learns the same."""
-    known = docs.where("text is not null and lang is not null").select("text", "lang")
+    they are chosen by a hash of ``doc_id`` and text, so a rerun learns the same and
+    copies of a text are chosen one by one."""
+    known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return Profiles.build({}, size)
     parts = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, max_docs / n))])
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < parts[F.col("lang")] * 1_000_000)
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < parts[F.col("lang")] * 1_000_000)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,7 +103,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE,
                 n = np.bincount(back, np.concatenate([k for _, k in found]), len(codes)).astype(np.int64)
                 yield pa.record_batch({"lang": pa.array([lang] * len(codes), pa.string()), "code": codes, "n": n})
 
-    totals = (chosen.mapInArrow(count, "lang string, code long, n long")
+    totals = (chosen.select("text", "lang").mapInArrow(count, "lang string, code long, n long")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
     top = totals.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)

@@ -32,6 +32,11 @@ def test_languages_are_told_apart(spark, odd_docs):
     assert language.identify_languages(docs.limit(0), language.learn_profiles(docs.limit(0)), ["doc_id"]).count() == 0
 
 
+def test_copies_of_a_text_are_chosen_one_by_one(spark):
+    copies = spark.range(1000).selectExpr("id as doc_id", "'the same words again' as text", "'one' as lang")
+    assert language.learn_profiles(copies, max_docs=20).languages == ["one"]
+
+
 def test_toxic_words_are_learned_and_found_disguised(spark, odd_docs):
     rng = random.Random(2)
     rows = [(i, made_up_text(rng, 50) + (" zorkish" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
