@@ -10,7 +10,7 @@ import pytest
 
 from itemsift.plans import log_jobs as J
 
-from conftest import assert_same_rows, data_root, duck_for
+from support import assert_same_rows, data_root, duck_for
 
 CASES = [
     (J.cleaned_log, J.CLEANED_LOG_SQL),

@@ -21,7 +21,7 @@ from itemsift.sources import layouts
 from itemsift.sources.files import read_text_files, write_log_files
 from itemsift.sources.stored import bad_cells, read_user_vectors, stored_preferences
 
-from conftest import data_root
+from support import data_root
 
 # A small log with an exact duplicate, a repeat differing only in its tail, every
 # action, an unknown action, an action in the wrong case and a user sharing nothing.
@@ -216,7 +216,7 @@ def test_headers_found_below_the_probe(spark):
 def test_shuffle_path_with_hot_key_blocks_matches_sql(spark, encode):
     from itemsift.plans.recommend import Tuning
 
-    from conftest import assert_same_rows, duck_for
+    from support import assert_same_rows, duck_for
 
     folder = f"{data_root()}/odd"
     # No side may be broadcast and any key with more than 20 rows is split.

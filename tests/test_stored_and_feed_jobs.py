@@ -8,7 +8,7 @@ import pytest
 from itemsift.plans import feed_jobs as FJ
 from itemsift.plans import stored_jobs as SJ
 
-from conftest import assert_same_rows, data_root, duck_for
+from support import assert_same_rows, data_root, duck_for
 
 CASES = [
     (FJ.first_landings, FJ.FIRST_LANDINGS_SQL),
