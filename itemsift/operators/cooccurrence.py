@@ -35,6 +35,25 @@ def item_cooccurrence(prefs: DataFrame, block: int = DEFAULT_BLOCK_ROWS) -> Data
             .agg(F.count(F.lit(1)).alias("cooc")))
 
 
+def cooccurrence_change(held: DataFrame, block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """What ``C`` gains or loses when users' items change: ``item_a, item_b, change``.
+
+    ``held`` lists the items of every changed user as ``user_id, item_id, before, after``,
+    each true if the user held the item then. Only items that came or went are paired with
+    the user's others, so pairs that nobody gained or lost are not counted again.
+    """
+    mine = held.select("user_id", F.col("item_id").alias("item_a"), F.col("before").alias("before_a"), F.col("after").alias("after_a"))
+    other = held.select("user_id", F.col("item_id").alias("item_b"), F.col("before").alias("before_b"), F.col("after").alias("after_b"))
+    met = grid_join(mine.where("before_a != after_a"), other, "user_id", "user_id", "item_a", "item_b", block=block)
+    change = (F.col("after_a") & F.col("after_b")).cast("long") - (F.col("before_a") & F.col("before_b")).cast("long")
+    pair = F.struct("item_a", "item_b")
+    # An item that stays never comes first in the join, so its pair is turned round here.
+    turned = F.struct(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"))
+    pairs = F.when(F.col("before_b") == F.col("after_b"), F.array(pair, turned)).otherwise(F.array(pair))
+    return (met.select(F.explode(pairs).alias("pair"), change.alias("change")).groupBy("pair.item_a", "pair.item_b")
+            .agg(F.sum("change").alias("change")).where("change != 0"))
+
+
 def diagonal(cooc: DataFrame) -> DataFrame:
     """Each item's diagonal count ``item, d``."""
     return cooc.where(F.col("item_a") == F.col("item_b")).select(

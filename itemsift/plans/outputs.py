@@ -2,8 +2,8 @@
 
 A job's result is written once as Parquet under its own folder and read back, so
 that the text exports and the caller's action both read the stored table instead
-of computing it again. Every write replaces the folder's earlier content, so a
-rerun never accumulates.
+of computing it again. A rerun takes the place of the earlier result once it is whole:
+until then, and after a run that failed, readers have the earlier one.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemsift.session import job_folder
 from itemsift.sources.files import write_lines, write_table
+from itemsift.sources.versions import Versions
 
 
 def table_path(folder: str, name: str) -> str:
@@ -59,21 +60,23 @@ class JobOutput:
         name = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
         self.folder = job_folder(spark, f"{job}/of-{name}" if source else job)
 
-    def path(self, part: str) -> str:
-        return f"{self.folder}/{part}"
+    def part(self, part: str) -> Versions:
+        """Where part ``part`` is kept; its current version is what readers get."""
+        return Versions(self.spark, f"{self.folder}/{part}")
+
+    def existing(self, part: str) -> DataFrame | None:
+        """Parquet part ``part`` of an earlier run, if one was completed."""
+        kept = self.part(part)
+        return kept.read() if kept.current() else None
 
     def table(self, part: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as Parquet part ``part`` and return it as stored."""
-        return stored(self.spark, df, self.path(part))
+        return self.spark.read.parquet(self.report(part, df))
 
     def text(self, part: str, lines: DataFrame, in_order: bool = False) -> str:
-        """Store a one-column table of lines as text part ``part`` (sorted on request)."""
-        path = self.path(part)
-        write_lines(lines, path, in_order)
-        return path
-
-    def report(self, part: str, rejected: DataFrame) -> str:
-        """Store rows a layout could not carry, for review, and return where."""
-        path = self.path(part)
-        write_table(rejected, path)
-        return path
+        """Store a one-column table of lines as text part ``part`` (sorted on request) and return where."""
+        return self.part(part).replace(lambda path: write_lines(lines, path, in_order))
+
+    def report(self, part: str, rows: DataFrame) -> str:
+        """Store rows for review, such as those a layout could not carry, and return where."""
+        return self.part(part).replace(lambda path: write_table(rows, path))

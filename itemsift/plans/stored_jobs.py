@@ -8,13 +8,19 @@ rank stored scores. Next to each job is the DuckDB statement of its result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsift.operators.cooccurrence import check_cooccurrence, item_cooccurrence
+from itemsift.operators.joins import reuse
 from itemsift.operators.ranking import rank_items
 from itemsift.operators.scoring import score_contributions, sum_scores
 from itemsift.plans.outputs import JobOutput, load
+from itemsift.plans.recommend import recommend, recommend_from_prefs
+from itemsift.plans.refresh import ModelStore, store_for
+from itemsift.plans.resume import resume_from_model
 from itemsift.plans.sql_parts import LOG_BODY, PARSED, log_prefs, top_k_from
 from itemsift.sources import layouts
 from itemsift.sources.stored import (
@@ -265,8 +271,6 @@ FROM sp JOIN sc ON sp.item_id = sc.item_a GROUP BY 1, 2"""
 
 def resumed_top_items(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the recommendation from stored P and C; see ``plans.resume``."""
-    from itemsift.plans.resume import resume_from_model
-
     return resume_from_model(spark, stored_p(spark, folder), stored_c(spark, folder), "resume_recommend")
 
 
@@ -288,14 +292,23 @@ def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(spark, folder, "action_lines")
 
 
+def _merged_store(spark: SparkSession, folder: str, job: str, matrix: Callable[[DataFrame], DataFrame] | None = None,
+                  *more: DataFrame) -> ModelStore:
+    """The stored vectors with the log merged in. Only log files that the store of ``job``
+    lacks are read; it begins anew if the log no longer holds what was merged before.
+    ``matrix`` gives the co-occurrence matrix of the stored vectors, if it is to be kept."""
+    vectors, log = _lines(spark, folder, "vector_lines"), _log_lines(spark, folder)
+    store = store_for(spark, job, vectors, *more, matrix=matrix is not None)
+    if not store.covers_part_of(log):
+        prefs = reuse(stored_preferences(vectors))
+        store.begin(prefs, matrix(prefs) if matrix else None)
+    store.merge(log)
+    return store
+
+
 def merged_preferences(spark: SparkSession, folder: str) -> DataFrame:
     """Stored P plus the P of the log, each log file merged exactly once."""
-    from itemsift.plans.refresh import store_for
-
-    vectors, log = _lines(spark, folder, "vector_lines"), _log_lines(spark, folder)
-    store = store_for(spark, "merge_preferences", vectors, log)
-    store.initialise(stored_preferences(vectors))
-    return store.merge(log)
+    return _merged_store(spark, folder, "merge_preferences").preferences()
 
 
 _MERGED_P = """
@@ -310,21 +323,16 @@ MERGED_PREFERENCES_SQL = _with(STORED_P_CTE, LOG_BODY, PARSED, log_prefs(), _MER
 
 
 def refreshed_top_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily refresh: merge the log into stored vectors, rebuild C from the merged
-    vectors, and re-rank every user. Stores the merged vectors, the matrix and the
-    list lines, each replacing the previous ones."""
-    from itemsift.plans.recommend import recommend_from_prefs
-    from itemsift.plans.refresh import store_for
-
-    vectors, log = _lines(spark, folder, "vector_lines"), _log_lines(spark, folder)
-    store = store_for(spark, "refresh_recommend", vectors, log)
-    store.initialise(stored_preferences(vectors))
-    merged = store.merge(log)
+    """Daily refresh: merge the log into stored vectors, bring the matrix up to date with
+    what that changed, and re-rank every user. Stores the merged vectors, the matrix and the
+    list lines, each taking the place of the previous ones."""
+    store = _merged_store(spark, folder, "refresh_recommend", item_cooccurrence)
     out = JobOutput(spark, "refresh_recommend", folder)
+    merged = out.table("prefs", store.preferences())
     vec_lines, rejected_users = layouts.user_vector_lines(merged)
     out.text("vectors_text", vec_lines)
     out.report("rejected_vector_users", rejected_users)
-    cooc = out.table("cooc", item_cooccurrence(merged))
+    cooc = out.table("cooc", store.cooccurrence())
     cooc_text, rejected_cells = layouts.cooccurrence_lines(cooc)
     out.text("cooc_text", cooc_text)
     out.report("rejected_cells", rejected_cells)
@@ -344,3 +352,93 @@ r AS (
   SELECT merged.user_id, mc.item_b AS item_id, CAST(sum(merged.pref * mc.cooc) AS DOUBLE) AS score
   FROM merged JOIN mc ON merged.item_id = mc.item_a GROUP BY 1, 2
 )""" + top_k_from("r", 10)
+
+
+
+def updated_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored matrix with the pairs that the log's users newly hold added to it."""
+    cells = _lines(spark, folder, "cooc_lines")
+    return _merged_store(spark, folder, "update_cooccurrence", lambda _: read_cooccurrence(cells), cells).cooccurrence()
+
+
+UPDATED_MATRIX_SQL = _with(STORED_P_CTE, STORED_C_CTE, LOG_BODY, PARSED, log_prefs(), _MERGED_P) + """,
+held AS (
+  SELECT m.user_id, m.item_id, sp.item_id IS NOT NULL AS before
+  FROM merged m LEFT JOIN sp ON sp.user_id = m.user_id AND sp.item_id = m.item_id
+),
+added AS (
+  SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS n
+  FROM held a JOIN held b USING (user_id) WHERE NOT (a.before AND b.before) GROUP BY 1, 2
+)
+SELECT coalesce(sc.item_a, added.item_a) AS item_a, coalesce(sc.item_b, added.item_b) AS item_b,
+       CAST(coalesce(cooc, 0) + coalesce(n, 0) AS BIGINT) AS cooc
+FROM sc FULL OUTER JOIN added ON sc.item_a = added.item_a AND sc.item_b = added.item_b"""
+
+
+def matrix_without_erased_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Honour deletion requests: the matrix without the users named in ``target_users``.
+
+    Also stores the vectors and scores without them, and lists requested users that no
+    stored table knows. A user is erased only on the exact text of the ID.
+    """
+    out = JobOutput(spark, "erase_users", folder)
+    asked = reuse(load(spark, folder, "target_users").select("user_id").distinct())
+    prefs = reuse(stored_p(spark, folder))
+    scores = reuse(stored_score_rows(spark, folder).select("user_id", "item_id", "score"))
+    store = store_for(spark, "erase_users", _lines(spark, folder, "vector_lines"), matrix=True)
+    store.begin(prefs, item_cooccurrence(prefs))
+    store.erase(asked)
+    out.table("scores", scores.join(asked, "user_id", "left_anti"))
+    out.report("unknown_users", asked.join(prefs.select("user_id").union(scores.select("user_id")), "user_id", "left_anti"))
+    return store.cooccurrence()
+
+
+MATRIX_WITHOUT_ERASED_USERS_SQL = _with(STORED_P_CTE) + """,
+rest AS (SELECT * FROM sp WHERE user_id NOT IN (SELECT user_id FROM target_users))
+SELECT a.item_id AS item_a, b.item_id AS item_b, CAST(count(*) AS BIGINT) AS cooc
+FROM rest a JOIN rest b USING (user_id) GROUP BY 1, 2"""
+
+
+def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load log files in the order of their names and account for each: its lines, the new
+    ones among them, and the preferences that it began or raised."""
+    log = _log_lines(spark, folder)
+    store = ModelStore(spark, JobOutput(spark, "load_log_files", folder).folder)
+    if not store.covers_part_of(log):
+        store.begin()
+    store.merge(log)
+    return store.files()
+
+
+LOADED_FILES_SQL = _with(LOG_BODY, PARSED) + """,
+texts AS (SELECT line, min(file_name) AS file_name FROM body GROUP BY line),
+brought AS (
+  SELECT DISTINCT t.file_name, p.user_id, p.item_id FROM texts t JOIN parsed p ON p.line = t.line
+  WHERE p.n_fields >= 3 AND p.action IN ('click', 'collect', 'cart', 'alipay')
+),
+placed AS (SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY file_name) = 1 AS begins FROM brought)
+SELECT f.file_name,
+       (SELECT count(*) FROM body b WHERE b.file_name = f.file_name) AS lines,
+       (SELECT count(*) FROM texts t WHERE t.file_name = f.file_name) AS new_lines,
+       (SELECT count(*) FROM placed p WHERE p.file_name = f.file_name AND begins) AS new_preferences,
+       (SELECT count(*) FROM placed p WHERE p.file_name = f.file_name AND NOT begins) AS raised_preferences
+FROM (SELECT DISTINCT file_name FROM action_lines) f"""
+
+
+def list_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the lists of a new run over the log differ from those of the stored scores:
+    each item's rank in both, null where a list lacks it."""
+    old = rank_items(stored_score_rows(spark, folder), k=10).groupBy("user_id", "item_id").agg(F.min("rank").alias("old_rank"))
+    new = recommend(_log_lines(spark, folder), k=10).select("user_id", "item_id", F.col("rank").alias("new_rank"))
+    return old.join(new, ["user_id", "item_id"], "full_outer")
+
+
+LIST_CHANGES_SQL = _with(SCORE_ROWS_CTE, LOG_BODY, PARSED, log_prefs()) + """,
+c AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS cooc FROM p a JOIN p b USING (user_id) GROUP BY 1, 2),
+r AS (SELECT p.user_id, c.item_b AS item_id, sum(p.pref * c.cooc) AS score FROM p JOIN c ON p.item_id = c.item_a GROUP BY 1, 2),
+new AS (SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS new_rank FROM r
+        QUALIFY new_rank <= 10),
+placed AS (SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM ss
+           QUALIFY rank <= 10),
+old AS (SELECT user_id, item_id, min(rank) AS old_rank FROM placed GROUP BY 1, 2)
+SELECT user_id, item_id, old_rank, new_rank FROM old FULL OUTER JOIN new USING (user_id, item_id)"""

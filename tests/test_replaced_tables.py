@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from itemsift.plans import log_jobs
-from itemsift.plans.refresh import VectorStore
 from itemsift.plans.resume import resume_from_model
 
 LOG = "file_name string, line_no bigint, line string"
@@ -45,12 +44,3 @@ def test_resumed_run_heeds_its_length(spark, tmp_path):
     p, c = spark.read.parquet(str(tmp_path / "p")), spark.read.parquet(str(tmp_path / "c"))
     assert resume_from_model(spark, p, c, "lengths", k=1).count() == 1
     assert resume_from_model(spark, p, c, "lengths", k=2).count() == 2
-
-
-def test_merging_starts_empty_and_adds_each_day_once(spark, tmp_path):
-    store = VectorStore(spark, str(tmp_path / "store"), buckets=2)
-    store.initialise(spark.createDataFrame([], "user_id string, item_id string, pref bigint"))
-    days = [spark.createDataFrame([(f"{d}.csv", 1, "item,user,action"), (f"{d}.csv", 2, "i1,u1,cart")], LOG) for d in (1, 2)]
-    assert [tuple(r) for r in store.merge(days[0]).collect()] == [("u1", "i1", 3)]
-    assert [tuple(r) for r in store.merge(days[1]).collect()] == [("u1", "i1", 6)]
-    assert [tuple(r) for r in store.merge(days[1]).collect()] == [("u1", "i1", 6)]

@@ -28,6 +28,10 @@ CASES = [
     (SJ.ranked_stored_scores, SJ.RANKED_STORED_SCORES_SQL),
     (SJ.scores_from_model, SJ.SCORES_FROM_MODEL_SQL),
     (SJ.resumed_top_items, SJ.RESUMED_TOP_ITEMS_SQL),
+    (SJ.updated_matrix, SJ.UPDATED_MATRIX_SQL),
+    (SJ.matrix_without_erased_users, SJ.MATRIX_WITHOUT_ERASED_USERS_SQL),
+    (SJ.loaded_files, SJ.LOADED_FILES_SQL),
+    (SJ.list_changes, SJ.LIST_CHANGES_SQL),
     (SJ.merged_preferences, SJ.MERGED_PREFERENCES_SQL),
     (SJ.refreshed_top_items, SJ.REFRESHED_TOP_ITEMS_SQL),
 ]
