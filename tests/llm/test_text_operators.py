@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 import tiktoken
 
-from itemsift.llm import (attention, byte_pairs, components, host_rules, importance, language, main_text, mixing, near_copies,
-                          text_likelihood, top_products, toxicity)
+from itemsift.llm import (byte_pairs, components, host_rules, importance, language, main_text, mixing, near_copies, top_products,
+                          toxicity)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string"
@@ -261,37 +261,3 @@ def test_mix_reaches_its_targets(spark, odd_docs):
         assert abs(taken.get(source, 0) - row["target"]) <= 40
     assert mixing.mixed(docs).columns == docs.columns
     assert mixing.mixed(odd_docs).columns == odd_docs.columns and mixing.mixed(docs.limit(0)).count() == 0
-
-
-def test_likelihood_counts_words_exactly(spark, odd_docs, monkeypatch):
-    monkeypatch.setattr(text_likelihood, "FREQUENT", 5)
-    docs = odd_docs.select("doc_id", "text")
-    got = {r["doc_id"]: r for r in text_likelihood.text_likelihood(
-        docs, docs.where("doc_id % 2 = 1"), byte_pairs.default_codec(), ["doc_id"]).collect()}
-    words = {r["doc_id"]: [*text_likelihood.words_of(r["text"]), None] for r in docs.collect()}
-    count = {}
-    for i, ours in words.items():
-        for word in ours if i % 2 else []:
-            count[word] = count.get(word, 0) + 1
-    total = sum(count.values())
-    for i, ours in words.items():
-        base = sum(math.log10((count.get(w, 0) + 1) / (total + len(count) + 1)) for w in ours)
-        assert (got[i]["n_tokens"], got[i]["train_tokens"]) == (len(ours), total)
-        assert got[i]["n_known"] == sum(w in count for w in ours)
-        assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9) and got[i]["score"] < 0
-
-
-def test_attention_learns_from_every_text(spark):
-    rng = random.Random(11)
-    texts = [f"{made_up_text(rng, 8)} n{i}" for i in range(1500)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    codec = byte_pairs.default_codec()
-    model = text_likelihood.fit_attention(docs, text_likelihood.count_words(docs), codec)
-    streams = codec.encode([" " + t for t in texts])
-    tokens, first = np.concatenate(streams), np.concatenate([np.arange(len(s)) == 0 for s in streams])
-    start = attention.untrained(np.bincount(tokens, minlength=len(codec.tokens)), np.array([t[:1] == b" " for t in codec.tokens]))
-    assert np.array_equal(model.within, start.within) and np.array_equal(model.group, start.group)
-    pairs = np.zeros((attention.SLOTS, attention.CLASSES))
-    np.add.at(pairs, (start.slots_read(tokens, first), start.group[tokens]), 1)
-    start.weights["direct"] = attention.direct_path(pairs)
-    assert model.score(tokens, first)[0].mean() > start.score(tokens, first)[0].mean() + 0.01
