@@ -1,7 +1,9 @@
 """From raw documents to the token IDs a model trains on.
 
 Each stage takes the documents that the one before kept, whole, and its result is
-stored as Parquet before the next one reads it. ``spark-submit`` runs it as a program:
+stored as Parquet before the next one reads it. Only the last one's stays. Documents with
+a null text, or none at all, pass through like others; the quality rules reject texts of
+few words. ``spark-submit`` runs it as a program:
 
     spark-submit --py-files itemsift.zip corpus_pipeline.py INPUT_FOLDER OUTPUT_PATH
 """
@@ -13,7 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from itemsift.llm import byte_pairs, host_rules, importance, mixing, near_copies
-from itemsift.llm.storage import stored, table
+from itemsift.llm.storage import new_path, passing_tables, remove, table
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,9 +54,13 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the table ``documents`` of ``folder``."""
-    docs = table(spark, folder, "documents")
+    docs, before = table(spark, folder, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = new_path(spark, name.replace(" ", "-"))
+        with passing_tables(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        remove(spark, before)
+        docs, before = spark.read.parquet(path), [path]
     return docs
 
 

@@ -132,8 +132,10 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` that neither their own figures nor their host reject, with
     the columns they came with."""
-    own = stored(measured(docs, docs.columns), "measured")
-    good = own.where(~base_failed("_rules."))
-    verdicts = host_verdicts(own.select(F.col(f"`{host}`").alias("host"), base_failed("_rules.").alias("base_failed")))
+    # As one struct, the columns can't clash with those of the measures.
+    rows = docs.select(F.struct("*").alias("row"), "text", F.col(f"`{host}`").alias("host"))
+    own = stored(measured(rows, ["row", "host"]), "measured")
+    verdicts = host_verdicts(own.select("host", base_failed("_rules.").alias("base_failed")))
     bad = stored(verdicts.where("host_failed").select("host"), "bad-hosts")
-    return good.join(bad, good[host].eqNullSafe(bad["host"]), "left_anti").select(*[good[f"`{c}`"] for c in docs.columns])
+    good = own.where(~base_failed("_rules."))
+    return good.join(bad, good["host"].eqNullSafe(bad["host"]), "left_anti").select("row.*")
