@@ -225,6 +225,25 @@ def test_shuffle_path_with_hot_key_blocks_matches_sql(spark, encode):
     assert_same_rows(ranked, duck_for(folder), log_jobs.TOP_ITEMS_SQL)
 
 
+@pytest.mark.parametrize("budget", [1, 2_000, 10**8])
+def test_scores_are_summed_where_their_lists_arrive(spark, budget):
+    """Lists that are broadcast, moved or split between both give the same scores, and no
+    partial score is shuffled."""
+    from itemsift.operators.cooccurrence import item_cooccurrence
+    from itemsift.operators.scoring import score_contributions, score_items, sum_scores
+
+    rows = [(f"u{n}", f"i{(n * m) % (5 + n % 40)}", 1 + m) for n in range(80) for m in (1, 2, 3)]
+    prefs = spark.createDataFrame(rows, "user_id string, item_id string, pref bigint").dropDuplicates(["user_id", "item_id"])
+    cooc = item_cooccurrence(prefs).localCheckpoint()
+    scores = score_items(prefs, cooc, budget)
+    want = sorted(tuple(r) for r in sum_scores(score_contributions(prefs, cooc)).collect())
+    assert sorted(tuple(r) for r in scores.collect()) == want
+    plan = scores._jdf.queryExecution().sparkPlan().toString()
+    assert "explode" in plan
+    planned = scores._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in planned[:planned.index("Generate explode")]
+
+
 def test_stage_ranges_resume_to_the_same_lists(spark, scratch_dir):
     from itemsift.plans.stages import run_stages
 
