@@ -324,3 +324,15 @@ def test_sorted_matrix_lines_are_stored_in_order(spark):
         kept = out.part(part)
         files = sorted(read(kept.path(kept.current())).inputFiles())
         assert [r[0] for f in files for r in read(f).collect()] == want
+
+
+def test_cosine_neighbours_with_and_without_a_given_audience(spark):
+    from itemsift.operators.cooccurrence import similar_items_cosine
+    from itemsift.operators.preferences import item_audience
+
+    rows = [(f"u{n}", f"i{(n * m) % (3 + n % 9)}", 1) for n in range(40) for m in (1, 2, 3)]
+    prefs = spark.createDataFrame(rows, "user_id string, item_id string, pref bigint").distinct()
+    cooc = item_cooccurrence(prefs).localCheckpoint()
+    want = sorted(tuple(r) for r in similar_items_cosine(cooc, 3).collect())
+    for budget in (1, 10**8):
+        assert sorted(tuple(r) for r in similar_items_cosine(cooc, 3, item_audience(prefs), budget).collect()) == want
