@@ -245,6 +245,29 @@ def test_scores_are_summed_where_their_lists_arrive(spark, budget):
     assert "Exchange" not in planned[:planned.index("Generate explode")]
 
 
+@pytest.mark.parametrize("unseen", [False, True])
+def test_users_are_ranked_whole_however_their_lists_are_cut(spark, monkeypatch, unseen):
+    """Users whose lists fill several batches, or several steps of a task, get the same
+    ranks as with plain sums, and no partial score becomes a row of its own."""
+    from itemsift.operators import scoring, user_sums
+    from itemsift.operators.ranking import rank_items
+
+    monkeypatch.setattr(scoring, "LIST_ITEMS", 3)
+    monkeypatch.setattr(user_sums, "PIECE", 7)
+    rows = [(None if n == 5 else f"u{n}", (n * m) % (5 + n % 20), 1 + m) for n in range(40) for m in range(1, 2 + n % 9)]
+    prefs = spark.createDataFrame(rows, "user_id string, item_id int, pref bigint").dropDuplicates(["user_id", "item_id"])
+    listed = scoring.lists_by_user(prefs, scoring.neighbour_lists(prefs, item_cooccurrence(prefs)))
+    want = sorted(map(repr, rank_items(scoring.sum_lists(listed, unseen), 4).collect()))
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        ranked = user_sums.rank_user_lists(listed, 4, unseen)
+        assert sorted(map(repr, ranked.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert "explode(items" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stage_ranges_resume_to_the_same_lists(spark, scratch_dir):
     from itemsift.plans.stages import run_stages
 
